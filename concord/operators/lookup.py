@@ -1,0 +1,23 @@
+"""Joins against lookup tables, broadcasting a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when proven small; otherwise left to a shuffle join.
+
+    A shuffle join of a large side keeps adaptive execution in charge: it splits skewed
+    partitions, so a hot key on the other side never lands whole in one task.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
