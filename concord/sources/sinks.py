@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -25,9 +27,9 @@ def write_create(df: DataFrame, path: str) -> None:
         raise
 
 
-# Options under which every value survives a write and a read: outer blanks are kept, an
-# empty string is written quoted and a null as an unquoted empty field, quotes are doubled,
-# embedded line breaks stay inside quoted values and times keep their microseconds.
+# Options under which every value survives a write and a read: outer blanks are kept, a null
+# is written as an unquoted empty field and an empty string as a quoted one (""), quotes are
+# doubled, embedded line breaks stay inside quoted values and times keep their microseconds.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -36,13 +38,16 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
 
+# On reading, a quoted empty field first becomes this marker (an unquoted one becomes null);
+# the marker is then turned back into the empty string.
+_EMPTY_MARK = "\u0000empty\u0000"
+
 
 def export_csv(report: DataFrame, path: str) -> None:
     """Write a report as comma-separated text with a header, in the report's row order."""
@@ -50,6 +55,13 @@ def export_csv(report: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an export back with the report's own column types."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    """Read an export back with the report's own column types, nulls and empty strings apart."""
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+          .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
