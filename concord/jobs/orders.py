@@ -7,6 +7,7 @@ run log, staged rows and exports under a fresh folder in the session's checkpoin
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,7 +196,9 @@ def drilldown_mismatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.xxhash64(*[F.col(f"v{i}") for i in range(nk)]).alias("kh"),
                          row_hash(value_cols, "drilldown").alias("rh"))
 
-    s, t = prepare(src), prepare(tgt)
+    # Each level aggregates only (key hash, row hash); compute them once per side.
+    s = prepare(src).persist(StorageLevel.MEMORY_AND_DISK)
+    t = prepare(tgt).persist(StorageLevel.MEMORY_AND_DISK)
     bad = None
     for bits in DRILLDOWN_LEVELS:
         rng = F.shiftrightunsigned(F.col("kh"), 64 - bits).alias("r")

@@ -21,3 +21,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     partitions, so a hot key on the other side never lands whole in one task.
     """
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def bounded_broadcasts(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """``bounded_broadcast`` for several lookup sides at once, proven by a single Spark job."""
+    if not dfs:
+        return []
+    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("side")) for i, df in enumerate(dfs)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    counts = {r["side"]: r["n"] for r in union.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]

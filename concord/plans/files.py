@@ -17,6 +17,7 @@ nothing unless ``nulls_equal``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,10 @@ class ExtractPairs:
                 .join(bounded_broadcast(self.pairs), "file_pair"))
         vals = F.transform("common", lambda c: F.try_element_at(
             F.col("fields"), F.array_position(F.col("header"), c).cast("int")))
-        wide = rows.select("file_pair", "side", "file_name", "line_no", "common", vals.alias("vals"))
+        # Parsed rows feed the typing pass and every comparison; keep them rather than parse
+        # again per branch (a lost block is recomputed from the lines).
+        wide = (rows.select("file_pair", "side", "file_name", "line_no", "common", vals.alias("vals"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
         numeric = (wide.select("file_name", F.posexplode("vals").alias("i", "v"))
                    .groupBy("file_name", "i")
                    .agg(F.bool_and(F.col("v").isNull() | F.col("v").rlike(NUMBER)).alias("num"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from concord.functions.money import extended_price, round_money
 from concord.functions.text import concat_name
-from concord.operators.lookup import bounded_broadcast
+from concord.operators.lookup import bounded_broadcast, bounded_broadcasts
 
 FACT_INVOICE_COLUMNS = [
     "ShipName", "ShipAddress", "ShipCity", "ShipRegion", "ShipPostalCode", "ShipCountry",
@@ -49,22 +49,24 @@ class Sources:
     regions: DataFrame
 
 
-def _invoice_orders(src: Sources) -> DataFrame:
+def _invoice_orders(src: Sources, shippers, customers, employees) -> DataFrame:
     """Orders with a known shipper, customer and salesperson, with the invoice's order fields."""
-    shippers = bounded_broadcast(src.shippers.select("ShipperID").distinct())
-    customers = bounded_broadcast(src.customers.select(
-        "CustomerID", "CompanyName", "Address", "City", "Region", "PostalCode", "Country"))
-    employees = bounded_broadcast(src.employees.select(
-        "EmployeeID", concat_name(F.col("FirstName"), F.col("LastName")).alias("Salesperson")))
     o = src.orders
     return (o.join(shippers, o["ShipVia"] == shippers["ShipperID"], "left_semi")
             .join(customers, "CustomerID")
             .join(employees, "EmployeeID"))
 
 
-def _invoice_lines(src: Sources) -> DataFrame:
-    products = bounded_broadcast(src.products.select("ProductID", "ProductName"))
-    return src.order_details.join(products, "ProductID")
+def _invoice_lookups(src: Sources) -> list[DataFrame]:
+    """Shippers, customers, employees and products as the invoice needs them, each broadcast
+    when proven small (one Spark job proves all four)."""
+    return bounded_broadcasts([
+        src.shippers.select("ShipperID").distinct(),
+        src.customers.select("CustomerID", "CompanyName", "Address", "City", "Region",
+                             "PostalCode", "Country"),
+        src.employees.select("EmployeeID", concat_name(F.col("FirstName"), F.col("LastName"))
+                             .alias("Salesperson")),
+        src.products.select("ProductID", "ProductName")])
 
 
 def _invoice_select(joined: DataFrame) -> DataFrame:
@@ -76,7 +78,10 @@ def _invoice_select(joined: DataFrame) -> DataFrame:
 
 def build_fact_invoice(src: Sources) -> DataFrame:
     """Invoice lines: ship-to, customer, salesperson, order, product and unrounded price."""
-    return _invoice_select(_invoice_lines(src).join(_invoice_orders(src), "OrderID")).distinct()
+    shippers, customers, employees, products = _invoice_lookups(src)
+    lines = src.order_details.join(products, "ProductID")
+    orders = _invoice_orders(src, shippers, customers, employees)
+    return _invoice_select(lines.join(orders, "OrderID")).distinct()
 
 
 def build_fact_order_details_extended(src: Sources) -> DataFrame:
