@@ -71,3 +71,13 @@ def reconcile_sorted_files_summary(spark: SparkSession, data_dir: str) -> DataFr
 def reconcile_sorted_files_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional comparison sorted by Country, Region and Order Date, ties in file order."""
     return ExtractPairs(parsed(spark, data_dir)).sorted_summary(ties="file")
+
+
+def reconcile_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing rows of the keyed comparison of each extract pair, both files' values."""
+    return ExtractPairs(parsed(spark, data_dir)).keyed_report(KEY)
+
+
+def reconcile_sorted_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing positions of the positional comparison of each extract pair, both whole rows."""
+    return ExtractPairs(parsed(spark, data_dir)).sorted_report()

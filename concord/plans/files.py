@@ -182,6 +182,69 @@ class ExtractPairs:
             F.coalesce("mismatched_columns", F.lit("")).alias("mismatched_columns"),
             F.when(F.coalesce("mismatch_count", F.lit(0)) == 0, "PASS").otherwise("FAIL").alias("test_result"))
 
+    def column_names(self) -> list[str]:
+        """Every column name common to some pair, in code-point order (schema-sized)."""
+        names = {r["c"] for r in self.pairs.select(F.explode("common").alias("c")).distinct().collect()}
+        return sorted(names, key=lambda n: [ord(ch) for ch in n])
+
+    def keyed_report(self, key: str = "Order ID", nulls_equal: bool = False) -> DataFrame:
+        """Failing rows of the keyed comparison: file_pair, the key, every ``_1`` value, then
+        every ``_2`` value (raw text as in the files).
+
+        Rows sharing a key are paired by their order of occurrence within each file, so each
+        row appears once; with unique keys this is exactly the key alignment.
+        """
+        cv = self.canonical(F.col("vals"), F.col("numeric"))
+        kidx = F.array_position(F.col("common"), F.lit(key)).cast("int")
+        rows = (self.rows.filter(kidx > 0)
+                .withColumn("key", F.try_element_at(cv, kidx))
+                .withColumn("key_group", F.coalesce(F.col("key"), F.lit("")))
+                .withColumn("cv", cv))
+        numbered = row_position(rows, ["file_name", "key_group"], [F.col("line_no").asc()], name="occ")
+        cols = ["file_pair", "key_group", "occ"]
+        a = numbered.filter(F.col("side") == 1).select(*cols, "common", F.col("vals").alias("v1"), F.col("cv").alias("c1"))
+        b = numbered.filter(F.col("side") == 2).select(*cols, F.col("common").alias("common2"),
+                                                        F.col("vals").alias("v2"), F.col("cv").alias("c2"))
+        aligned = a.join(b, cols, "full").withColumn("common", F.coalesce("common", "common2"))
+        both = F.col("c1").isNotNull() & F.col("c2").isNotNull()
+
+        def same(x, y):
+            eq = F.coalesce(x == y, F.lit(False))
+            return (eq | (x.isNull() & y.isNull())) if nulls_equal else eq
+
+        fails = F.size(F.filter("common", lambda c, i: (c != F.lit(key)) & ~(
+            both & same(F.try_element_at("c1", i + 1), F.try_element_at("c2", i + 1))))) > 0
+        names = [n for n in self.column_names() if n != key]
+        key_value = F.coalesce(
+            F.try_element_at("v1", F.array_position("common", F.lit(key)).cast("int")),
+            F.try_element_at("v2", F.array_position("common", F.lit(key)).cast("int")))
+        return (aligned.filter(fails)
+                .select("file_pair", key_value.alias(key), *_value_columns(names, "_1", "v1"),
+                        *_value_columns(names, "_2", "v2")))
+
+    def sorted_report(self, ties: str = "columns", nulls_equal: bool = False) -> DataFrame:
+        """Failing positions of the positional comparison: file_pair, position, the whole row of
+        file 1 (``_1`` columns) and the whole row of file 2 (``_2`` columns)."""
+        pos = self.positions(ties).withColumn("cv", self.canonical(F.col("vals"), F.col("numeric")))
+        a = pos.filter(F.col("side") == 1).select("file_pair", "position", "common",
+                                                  F.col("vals").alias("v1"), F.col("cv").alias("c1"))
+        b = pos.filter(F.col("side") == 2).select("file_pair", "position", F.col("common").alias("common2"),
+                                                  F.col("vals").alias("v2"), F.col("cv").alias("c2"))
+        aligned = a.join(b, ["file_pair", "position"], "full").withColumn(
+            "common", F.coalesce("common", "common2"))
+        both = F.col("c1").isNotNull() & F.col("c2").isNotNull()
+
+        def same(x, y):
+            eq = F.coalesce(x == y, F.lit(False))
+            return (eq | (x.isNull() & y.isNull())) if nulls_equal else eq
+
+        fails = F.size(F.filter("common", lambda c, i: ~(both & same(F.try_element_at("c1", i + 1),
+                                                                       F.try_element_at("c2", i + 1))))) > 0
+        names = self.column_names()
+        return (aligned.filter(fails)
+                .select("file_pair", "position", *_value_columns(names, "_1", "v1"),
+                        *_value_columns(names, "_2", "v2")))
+
     def key_status(self, key: str = "Order ID") -> DataFrame:
         """Per pair: SUCCESS when the key is non-null and unique within each file, else STOPPED."""
         kidx = F.array_position(F.col("common"), F.lit(key)).cast("int")
@@ -195,6 +258,12 @@ class ExtractPairs:
                         .otherwise("SUCCESS").alias("execution_status")))
 
 
+def _value_columns(names: list[str], suffix: str, values: str, common: str = "common") -> list[Column]:
+    """One column per name: the raw value of that column in ``values`` (null if absent)."""
+    return [F.try_element_at(F.col(values), F.array_position(F.col(common), F.lit(n)).cast("int"))
+            .alias(f"{n}{suffix}") for n in names]
+
+
 def _summarise(checked: DataFrame, pairs: DataFrame, n_columns: Column) -> DataFrame:
     """Per pair totals from aligned rows carrying the array of their failing column names."""
     counts = checked.groupBy("file_pair").agg(

@@ -1,133 +1,139 @@
 """Check warehouse rows as their loads arrive, against a static source table.
 
-One streaming query joins each arriving target row with the static source (a stream-static
-left join) and evaluates the same cell equality as the batch check.  A streaming aggregation
-keyed by the business key keeps, in Spark's state store, how often each key has arrived; in
-each micro-batch the updated keys come out with their running counts:
-
-* a key seen for the first time adds one compared row, and its failure flags to the totals;
-* a key seen again, or a null key, stops the check (STOPPED), as in the batch check.
-
-After every micro-batch the updated summary is written as that batch's partition; the summary
-of the latest batch is the running verdict.  Failing rows go to a report table through a
-second query with Spark's exactly-once file sink.  Both queries keep their progress in
-checkpoint folders, so a stopped job resumes without recounting.
-
-For very large key sets, run the session with the RocksDB state store provider.
+Each micro-batch is checked exactly as the batch check checks target rows (``KeyedCheck``),
+but against only the slice of the source its keys can match: the batch's smallest and largest
+key bound a range filter that Parquet pushes down to row-group statistics, so a load of recent
+orders reads recent source rows instead of shuffling the whole source every batch.
+
+A key arriving a second time (in the same batch or any earlier one), or a null key, stops the
+check (STOPPED), as in the batch check.  Keys of earlier batches are kept in a table written one
+partition per batch and range-filtered the same way.
+
+After every micro-batch the updated summary is written as that batch's partition, and the
+failing rows of the batch to the report table; a replayed batch overwrites its own partitions
+and reads only partitions of earlier batches, so a restart neither repeats nor loses a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from concord.functions.equality import cells_equal
 from concord.operators.columns import find_columns, pair_columns
 from concord.operators.keys import key_profile
+from concord.plans.reconcile import KeyedCheck
 
-SUMMARY_COLUMNS = ["execution_status", "test_result", "compared_rows", "compared_columns",
-                   "mismatch_count", "source_only_rows", "target_only_rows"]
+SUMMARY_SCHEMA = ("execution_status string, test_result string, compared_rows bigint, "
+                  "compared_columns int, mismatch_count bigint, source_only_rows bigint, "
+                  "target_only_rows bigint")
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
 class LoadStreamCheck:
-    def __init__(self, spark: SparkSession, source: DataFrame, target_stream: DataFrame,
-                 keys: list[str], out_dir: str):
+    def __init__(self, spark: SparkSession, source: DataFrame, target_schema, keys: list[str],
+                 out_dir: str):
         self.spark = spark
         self.out = out_dir.rstrip("/")
+        self.source = source
         self.key_names = [k.strip().lower() for k in keys]
         self.source_keys = find_columns(source, self.key_names)
-        self.target_keys = find_columns(target_stream, self.key_names)
-        self.pairs = pair_columns(source, target_stream, self.source_keys, self.target_keys)
+        target_like = spark.createDataFrame([], target_schema)
+        self.target_keys = find_columns(target_like, self.key_names)
+        self.pairs = pair_columns(source, target_like, self.source_keys, self.target_keys)
         self.source_profile = key_profile(source, self.source_keys)
-        s = source.select(*[F.col(f"`{k}`").alias(f"sk{i}") for i, k in enumerate(self.source_keys)],
-                          *[F.col(f"`{p.source}`").alias(f"s{j}") for j, p in enumerate(self.pairs)],
-                          F.lit(True).alias("_s"))
-        t = target_stream.select(
-            *[F.col(f"`{k}`").alias(f"k{i}") for i, k in enumerate(self.target_keys)],
-            *[F.col(f"`{p.target}`").alias(f"t{j}") for j, p in enumerate(self.pairs)])
-        cond = [F.col(f"k{i}") == F.col(f"sk{i}") for i in range(len(self.key_names))]
-        joined = t.join(s, cond, "left")
-        has_s = F.coalesce(F.col("_s"), F.lit(False))
-        eq = [cells_equal(F.col(f"s{j}"), p.source_type, F.col(f"t{j}"), p.target_type)
-              for j, p in enumerate(self.pairs)]
-        all_eq = F.lit(True)
-        for e in eq:
-            all_eq = all_eq & e
-        self.checked = joined.withColumn("_fail", ~(has_s & all_eq)).withColumn("_t_only", ~has_s)
-
-    def failing_rows(self) -> DataFrame:
-        """Failing target rows with both sides' values (a streaming frame)."""
-        cols = [F.col(f"k{i}").alias(k) for i, k in enumerate(self.key_names)]
-        for j, p in enumerate(self.pairs):
-            cols += [F.col(f"s{j}").alias(p.source + "_src"), F.col(f"t{j}").alias(p.target + "_tgt")]
-        return self.checked.filter("_fail").select(*cols)
-
-    def per_key(self) -> DataFrame:
-        """Running arrivals, failures and target-only flags per key (stateful)."""
-        keys = [f"k{i}" for i in range(len(self.key_names))]
-        return self.checked.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.col("_fail").cast("int")).alias("fail"),
-            F.max(F.col("_t_only").cast("int")).alias("t_only"))
-
-    def _previous(self, batch_id: int):
+
+    def _read(self, name: str, before: int) -> DataFrame | None:
         try:
-            prev = (self.spark.read.parquet(f"{self.out}/summary")
-                    .filter(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).first())
+            return self.spark.read.parquet(f"{self.out}/{name}").filter(F.col("batch") < before)
         except AnalysisException:
-            prev = None
-        return prev
-
-    def process(self, updated: DataFrame, batch_id: int) -> None:
-        keys = [f"k{i}" for i in range(len(self.key_names))]
-        null_key = F.lit(False)
-        for k in keys:
-            null_key = null_key | F.col(k).isNull()
-        d = updated.agg(
-            F.count_if((F.col("n") == 1) & ~null_key).alias("new"),
-            F.coalesce(F.sum(F.when((F.col("n") == 1) & ~null_key, F.col("fail"))), F.lit(0)).alias("fail"),
-            F.coalesce(F.sum(F.when((F.col("n") == 1) & ~null_key, F.col("t_only"))), F.lit(0)).alias("t_only"),
-            F.count_if((F.col("n") > 1) | null_key).alias("bad")).first()
+            return None
+
+    def _in_range(self, df: DataFrame, cols: list[str], lo, hi) -> DataFrame:
+        """Rows whose (first) key lies within the batch's key range; pushed down to the scan."""
+        c = F.col(f"`{cols[0]}`")
+        return df.filter(c.between(F.lit(lo), F.lit(hi)))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        tk = self.target_keys
+        # The micro-batch is read several times below; keep it for the length of this call.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        keys = batch.select(*[F.col(f"`{k}`").alias(f"k{i}") for i, k in enumerate(tk)])
+        null_key = reduce(lambda a, b: a | b, [F.col(f"k{i}").isNull() for i in range(len(tk))])
+        stats = keys.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(null_key, F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count_if(~null_key & (F.col("n") > 1)).alias("repeats"),
+            F.min("k0").alias("lo"), F.max("k0").alias("hi")).first()
+        repeats_here = stats["repeats"]
+        repeats_before = 0
+        seen = self._read("keys", batch_id)
+        if seen is not None and stats["lo"] is not None:
+            seen_in_range = self._in_range(seen, ["k0"], stats["lo"], stats["hi"])
+            repeats_before = keys.join(seen_in_range.drop("batch"), keys.columns, "left_semi").limit(1).count()
+        fails = t_only = 0
+        if stats["rows"] and stats["lo"] is not None:
+            source = self._in_range(self.source, self.source_keys, stats["lo"], stats["hi"])
+            check = KeyedCheck(source, batch.filter(~reduce(
+                lambda a, b: a | b, [F.col(f"`{k}`").isNull() for k in tk])), self.key_names)
+            failing = check.failing_rows()
+            report_cols = [F.col(f"k{i}").alias(k) for i, k in enumerate(self.key_names)]
+            for j, p in enumerate(check.pairs):
+                report_cols += [F.col(f"s{j}").alias(p.source + "_src"), F.col(f"t{j}").alias(p.target + "_tgt")]
+            report_cols.append((~F.col("_s")).alias("target_only"))
+            # Counts are observed while the failing rows are written: no second pass.
+            seen_rows = Observation(f"batch-{batch_id}")
+            observed = failing.select(*report_cols).observe(
+                seen_rows, F.count(F.lit(1)).alias("fails"), F.count_if("target_only").alias("t_only"))
+            _write_batch(observed, f"{self.out}/report", batch_id)
+            fails, t_only = seen_rows.get["fails"], seen_rows.get["t_only"]
+        _write_batch(keys.filter(~null_key).sortWithinPartitions("k0"), f"{self.out}/keys", batch_id)
         prev = self._previous(batch_id)
-        rows = (prev["rows"] if prev else 0) + d["new"]
-        fails = (prev["fails"] if prev else 0) + d["fail"]
-        t_only = (prev["t_only"] if prev else 0) + d["t_only"]
-        stopped = bool(prev["stopped"]) if prev else False
-        stopped = stopped or d["bad"] > 0 or not self.source_profile.is_unique
-        state = [(rows, fails, t_only, stopped, batch_id)]
-        (self.spark.createDataFrame(state, "rows bigint, fails bigint, t_only bigint, stopped boolean, batch int")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{self.out}/summary"))
+        stopped = ((prev["stopped"] if prev else False) or stats["nulls"] > 0 or repeats_here > 0
+                   or repeats_before > 0 or not self.source_profile.is_unique)
+        state = [((prev["rows"] if prev else 0) + stats["rows"], (prev["fails"] if prev else 0) + fails,
+                  (prev["t_only"] if prev else 0) + t_only, stopped)]
+        _write_batch(spark.createDataFrame(state, "rows bigint, fails bigint, t_only bigint, stopped boolean"),
+                     f"{self.out}/summary", batch_id)
+        batch.unpersist()
+
+    def _previous(self, before: int):
+        prior = self._read("summary", before)
+        return None if prior is None else prior.orderBy(F.col("batch").desc()).first()
+
+    def report(self) -> DataFrame:
+        """Failing target rows found so far, with both sides' values."""
+        return self.spark.read.parquet(f"{self.out}/report").drop("batch")
 
     def summary(self) -> DataFrame:
         """The running verdict after the latest processed batch, as one summary row."""
-        schema = ("execution_status string, test_result string, compared_rows bigint, "
-                  "compared_columns int, mismatch_count bigint, source_only_rows bigint, "
-                  "target_only_rows bigint")
         prev = self._previous(1 << 62)
         if prev is None:
             rows, fails, t_only, stopped = 0, 0, 0, not self.source_profile.is_unique
         else:
             rows, fails, t_only, stopped = prev["rows"], prev["fails"], prev["t_only"], prev["stopped"]
         if stopped:
-            return self.spark.createDataFrame([("STOPPED",) + (None,) * 6], schema)
+            return self.spark.createDataFrame([("STOPPED",) + (None,) * 6], SUMMARY_SCHEMA)
         matched = rows - t_only
         return self.spark.createDataFrame(
             [("SUCCESS", "PASS" if fails == 0 else "FAIL", rows, len(self.pairs), fails,
-              self.source_profile.rows - matched, t_only)], schema)
+              self.source_profile.rows - matched, t_only)], SUMMARY_SCHEMA)
 
 
 def reconcile_load_stream(spark: SparkSession, source: DataFrame, target_stream: DataFrame,
                           keys: list[str], out_dir: str, checkpoint_dir: str) -> LoadStreamCheck:
-    """Run both queries of the streaming check until no input is left."""
-    job = LoadStreamCheck(spark, source, target_stream, keys, out_dir)
-    summary_q = (job.per_key().writeStream.outputMode("update").foreachBatch(job.process)
-                 .option("checkpointLocation", f"{checkpoint_dir}/summary")
-                 .trigger(availableNow=True).start())
-    report_q = (job.failing_rows().writeStream.format("parquet").outputMode("append")
-                .option("path", f"{job.out}/report")
-                .option("checkpointLocation", f"{checkpoint_dir}/report")
-                .trigger(availableNow=True).start())
-    summary_q.awaitTermination()
-    report_q.awaitTermination()
+    """Check every arriving micro-batch of ``target_stream`` until no input is left."""
+    job = LoadStreamCheck(spark, source, target_stream.schema, keys, out_dir)
+    query = (target_stream.writeStream.foreachBatch(job.process)
+             .option("checkpointLocation", f"{checkpoint_dir}/loads")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     return job

@@ -122,3 +122,26 @@ def test_common_columns_in_code_point_order(pairs):
 def test_combinations_are_never_materialised(pairs):
     plan = pairs.keyed_summary()._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_keyed_report_lists_failing_rows_once(pairs):
+    rep = pairs.keyed_report("Order ID").filter("file_pair = 'p'").collect()
+    keys = sorted((r["Order ID"] or "") for r in rep)
+    # Keys 2 (case drift on the second occurrence, empty remark), 3 (blank), 5, 9 (one-sided),
+    # the null keys (West row on both sides: remark d equal, but Order ID null on both) and 6.
+    got = {r["Order ID"]: (r["Region_1"], r["Region_2"]) for r in rep}
+    assert "1" not in got
+    assert got["3"] == ("East", " East")
+    assert got["5"] == ("West", None) and got["9"] == (None, "North")
+    assert rep[0].__fields__[:2] == ["file_pair", "Order ID"]
+    assert keys.count("2") == 2
+
+
+def test_sorted_report_columns(spark):
+    a = ["Country|Region|Order Date|V", "X|R|d1|1", "X|R|d2|2"]
+    b = ["Country|Region|Order Date|V", "X|R|d1|1", "X|R|d2|3"]
+    pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"s_1.txt": a, "s_2.txt": b})))
+    rows = pairs.sorted_report().collect()
+    assert [(r["position"], r["V_1"], r["V_2"]) for r in rows] == [(1, "2", "3")]
+    assert rows[0].__fields__ == ["file_pair", "position", "Country_1", "Order Date_1", "Region_1", "V_1",
+                                  "Country_2", "Order Date_2", "Region_2", "V_2"]
