@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest lookup side, in rows, that is shipped whole to every task: at a few hundred bytes
+# per row this keeps a broadcast in the tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:

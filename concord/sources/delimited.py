@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from concord.functions.text import NULL_TOKENS
 from concord.operators.lookup import bounded_broadcast
+from concord.operators.position import row_position
 
 
 def _field_pattern(sep: str) -> str:
@@ -49,13 +50,24 @@ def field_values(line: Column, sep: str = "|", null_tokens=NULL_TOKENS) -> Colum
 def lines_frame(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read delimited text files as (file_name, line_no, line), numbering lines from 1.
 
-    Files are read whole (one task per file), which keeps line numbers exact; use it for
-    extract files of moderate size.  Larger extracts should arrive as line tables.
+    Files are read line by line and split like any text source, so one very large file is
+    read by many tasks.  Each line keeps its split's start offset and an id that increases
+    within the split; numbering per file by (split start, id) with ``row_position`` restores
+    file order without moving a whole file into one task.
     """
-    raw = spark.read.option("wholetext", "true").text(paths).withColumn("file_name", F.input_file_name())
-    lines = raw.select(F.regexp_replace("file_name", r"^.*/", "").alias("file_name"),
-                       F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"))
+    numbered = row_position(raw, ["file_name"], [F.col("_block").asc(), F.col("_seq").asc()], name="_pos")
+    return numbered.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_delimited(spark: SparkSession, paths: list[str] | str, sep: str = "|",
+                   null_tokens=NULL_TOKENS) -> "ParsedExtracts":
+    """Read pipe-delimited (or other ``sep``) files with a header line into parsed extracts."""
+    return ParsedExtracts(lines_frame(spark, paths), sep, null_tokens)
 
 
 class ParsedExtracts:

@@ -17,6 +17,31 @@ def write_replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_replace_table(df: DataFrame, name: str) -> None:
+    """Write ``df`` as the catalog table ``name``, replacing any table of that name."""
+    df.write.mode("overwrite").saveAsTable(name)
+
+
+def write_create_table(df: DataFrame, name: str) -> None:
+    """Write ``df`` as the new catalog table ``name``; fail, writing nothing, if it exists."""
+    try:
+        df.write.mode("errorifexists").saveAsTable(name)
+    except AnalysisException as exc:
+        if "already exists" in str(exc) or "TABLE_OR_VIEW_ALREADY_EXISTS" in str(exc):
+            raise TableExistsError(f"table {name} already exists") from exc
+        raise
+
+
+def write_replace_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Write ``df`` to a database table through JDBC, dropping and recreating it."""
+    df.write.mode("overwrite").jdbc(url, table, properties=properties or {})
+
+
+def write_create_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Write ``df`` to a new database table through JDBC; fail if the table exists."""
+    df.write.mode("errorifexists").jdbc(url, table, properties=properties or {})
+
+
 def write_create(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new table at ``path``; fail (writing nothing) if one exists."""
     try:
@@ -49,6 +74,14 @@ CSV_OPTIONS = {
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
+def export_report(report: DataFrame, folder: str, when=None) -> str:
+    """Export a report under ``folder`` as ``rec_<day of year><year><time>.csv``; returns the path."""
+    from concord.functions.stamps import export_name, now_unique
+    path = f"{folder.rstrip('/')}/{export_name(when or now_unique())}"
+    export_csv(report, path)
+    return path
+
+
 def export_csv(report: DataFrame, path: str) -> None:
     """Write a report as comma-separated text with a header, in the report's row order."""
     report.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

@@ -80,3 +80,28 @@ def test_extract_table_parses_every_line(spark, small_dir):
     per_file = parsed.cells().groupBy("file_name").agg(F.countDistinct("line_no").alias("n"))
     got = {r["file_name"]: r["n"] for r in per_file.collect()}
     assert got == {r["file_name"]: r["data_rows"] for r in shapes.collect() if r["data_rows"]}
+
+
+def test_text_files_keep_line_numbers_across_splits(spark):
+    import os
+    import tempfile
+    from concord.sources.delimited import lines_frame, read_delimited
+    folder = tempfile.mkdtemp(prefix="lines-")
+    # Files made up for the test, one of them long enough to be read in many splits.
+    contents = {
+        "big_1.txt": ["A|B"] + [f"{i}|{'x' * (i % 17)}" for i in range(3000)],
+        "small_1.txt": ["A|B", "1|2", "", "3|4"],
+    }
+    for name, lines in contents.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in lines_frame(spark, folder).collect()}
+        parsed = read_delimited(spark, folder)
+        shapes = {r["file_name"]: r["data_rows"] for r in parsed.shapes().collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {(name, i + 1): line for name, lines in contents.items() for i, line in enumerate(lines)}
+    assert got == want
+    assert shapes == {"big_1.txt": 3000, "small_1.txt": 2}
