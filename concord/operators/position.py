@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concord.operators.lookup import bounded_broadcast
 from concord.session import checkpoint_base
 
 
@@ -39,7 +38,9 @@ def row_position(df: DataFrame, group_cols: list[str], order: list[Column],
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *group_cols, "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = ranged.join(bounded_broadcast(offsets), ["_pid", *group_cols])
+    # ``offsets`` has one row per slice and group; adaptive execution broadcasts it by its
+    # measured size.
+    out = ranged.join(offsets, ["_pid", *group_cols])
     return (out.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long"))
             .drop("_pid", "_mid", "_first", "_offset"))
 

@@ -7,12 +7,16 @@ value (``130.20`` equals ``130.2``), text exactly, a number never equal to text;
 nothing unless ``nulls_equal``.
 
 * ``keyed_summary`` aligns the rows of a pair by a key column (full outer, a null key matching
-  a null key).  A key repeated on both sides aligns every combination, as the reference
-  semantics ask; the counts are computed by aggregation (rows grouped by key and by value
+  a null key).  A key repeated on both sides aligns every combination, as the semantics of a
+  keyed join ask; the counts are computed by aggregation (rows grouped by key and by value
   tuple) without ever emitting those combinations, so a key held by a third of all rows costs
   no more than any other.
 * ``sorted_summary`` aligns rows by their position after sorting each file, for files without
   a key; positions come from ``row_position`` (no single-partition window).
+
+Small per-file and per-pair tables (headers, column types, failing key groups) are derived
+from the data, so they are joined without a counting pass: adaptive execution broadcasts them
+when their measured shuffle size is small.
 """
 
 from __future__ import annotations
@@ -21,7 +25,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concord.operators.lookup import bounded_broadcast
 from concord.operators.position import row_position
 from concord.sources.delimited import ParsedExtracts
 
@@ -53,7 +56,7 @@ class ExtractPairs:
             "file_pair", F.array_sort(F.array_intersect("h1", "h2")).alias("common"))
         rows = (parsed.rows.withColumn("file_pair", file_pair(F.col("file_name")))
                 .withColumn("side", file_side(F.col("file_name")).cast("int"))
-                .join(bounded_broadcast(self.pairs), "file_pair"))
+                .join(self.pairs, "file_pair"))
         vals = F.transform("common", lambda c: F.try_element_at(
             F.col("fields"), F.array_position(F.col("header"), c).cast("int")))
         # Parsed rows feed the typing pass and every comparison; keep them rather than parse
@@ -66,7 +69,7 @@ class ExtractPairs:
                    .groupBy("file_name")
                    .agg(F.array_sort(F.collect_list(F.struct("i", "num"))).alias("t"))
                    .select("file_name", F.transform("t", lambda x: x["num"]).alias("numeric")))
-        self.rows = wide.join(bounded_broadcast(numeric), "file_name")
+        self.rows = wide.join(numeric, "file_name")
 
     def common_columns(self) -> DataFrame:
         """(file_pair, ordinal, column_name) in code-point order."""
@@ -156,7 +159,7 @@ class ExtractPairs:
         bad = groups.filter(F.col("fail") > 0).select(
             F.col("file_pair").alias("bad_pair"), F.col("key").alias("bad_key"),
             ((F.col("n1") == 0) | (F.col("n2") == 0)).alias("one_sided"))
-        cells = (rows.join(bounded_broadcast(bad), (F.col("file_pair") == F.col("bad_pair"))
+        cells = (rows.join(bad, (F.col("file_pair") == F.col("bad_pair"))
                            & F.col("key").eqNullSafe(F.col("bad_key")))
                  .select("file_pair", "key", "one_sided", F.posexplode("cv").alias("i", "v")))
         stats = cells.groupBy("file_pair", "key", "i").agg(
@@ -169,7 +172,7 @@ class ExtractPairs:
             col_fails = F.col("one_sided") | (F.col("nulls") > 0) | (F.col("lo") != F.col("hi"))
         names = F.filter("common", lambda c: c != F.lit(key))
         failing_cols = (stats.filter(col_fails).select("file_pair", "i").distinct()
-                        .join(bounded_broadcast(self.pairs), "file_pair")
+                        .join(self.pairs, "file_pair")
                         .select("file_pair", F.element_at(names, F.col("i") + 1).alias("name"))
                         .groupBy("file_pair").agg(F.array_join(F.array_sort(F.collect_list("name")), ", ")
                                                   .alias("mismatched_columns")))

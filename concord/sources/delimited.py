@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.functions.text import NULL_TOKENS
-from concord.operators.lookup import bounded_broadcast
 from concord.operators.position import row_position
 
 
@@ -81,7 +80,9 @@ class ParsedExtracts:
                         .select("file_name", F.transform(split_fields(F.col("text"), sep), unquote)
                                 .alias("header")))
         data = clean.filter((F.col("line_no") > 1) & ~F.col("text").rlike(r"^\s*\z"))
-        joined = data.join(bounded_broadcast(self.headers), "file_name")
+        # One header per file: adaptive execution broadcasts it when its measured size is small
+        # and otherwise splits a file too large for one task (skew join) at run time.
+        joined = data.join(self.headers, "file_name")
         self.lines = joined.select("file_name", "line_no", "header",
                                    field_values(F.col("text"), sep, null_tokens).alias("fields"))
         too_long = F.size("fields") > F.size("header")
