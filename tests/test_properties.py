@@ -38,7 +38,7 @@ def test_failing_keys_match_brute_force(spark, source, target, how):
     tgt = spark.createDataFrame([(k, *v) for k, v in target.items()], schema)
     check = KeyedCheck(src, tgt, ["k"], how=how)
     want = brute([(k, *v) for k, v in source.items()], [(k, *v) for k, v in target.items()], how)
-    got = {r["k"] for r in check.staged().collect()}
+    got = {r["k0"] for r in check.staged().collect()}
     assert got == want
     r = check.run()
     assert r.mismatch_count == len(want)
