@@ -124,23 +124,23 @@ ROW_LOSS_REASONS = ["no_order", "no_shipper", "no_customer", "no_employee", "no_
 def fact_invoice_row_loss(src: Sources) -> DataFrame:
     """Every order line counted once under the first reason it is missing from the invoice fact.
 
-    Lookups are left joins with presence flags (broadcast when small), so each line keeps its
-    identity; kept lines are the distinct invoice rows and the rest of the passing lines are
-    repeats.  All seven reasons are always listed.
+    Lookups are left joins with presence flags (broadcast when proven small), so each line keeps
+    its identity.  One aggregation over the joined lines does all the counting: a dropped line
+    groups under its reason alone, a passing line under its invoice columns, so kept lines are
+    the passing groups and repeats the rest of their members.  All seven reasons are listed.
     """
-    shippers = bounded_broadcast(src.shippers.select(F.col("ShipperID"), F.lit(True).alias("_ship")).distinct())
-    customers = bounded_broadcast(src.customers.select(
-        "CustomerID", "CompanyName", "Address", "City", "Region", "PostalCode", "Country",
-        F.lit(True).alias("_cust")))
-    employees = bounded_broadcast(src.employees.select(
-        "EmployeeID", concat_name(F.col("FirstName"), F.col("LastName")).alias("Salesperson"),
-        F.lit(True).alias("_emp")))
+    shippers, customers, employees, products = bounded_broadcasts([
+        src.shippers.select(F.col("ShipperID"), F.lit(True).alias("_ship")).distinct(),
+        src.customers.select("CustomerID", "CompanyName", "Address", "City", "Region", "PostalCode",
+                             "Country", F.lit(True).alias("_cust")),
+        src.employees.select("EmployeeID", concat_name(F.col("FirstName"), F.col("LastName"))
+                             .alias("Salesperson"), F.lit(True).alias("_emp")),
+        src.products.select("ProductID", "ProductName", F.lit(True).alias("_prod"))])
     o = src.orders
     orders = (o.join(shippers, o["ShipVia"] == shippers["ShipperID"], "left")
               .join(customers, "CustomerID", "left")
               .join(employees, "EmployeeID", "left")
               .withColumn("_order", F.lit(True)).drop("ShipperID"))
-    products = bounded_broadcast(src.products.select("ProductID", "ProductName", F.lit(True).alias("_prod")))
     lines = src.order_details.join(products, "ProductID", "left").join(orders, "OrderID", "left")
     reason = (F.when(F.col("_order").isNull(), "no_order")
               .when(F.col("_ship").isNull(), "no_shipper")
@@ -148,18 +148,20 @@ def fact_invoice_row_loss(src: Sources) -> DataFrame:
               .when(F.col("_emp").isNull(), "no_employee")
               .when(F.col("_prod").isNull(), "no_product")
               .otherwise("pass"))
-    tagged = lines.withColumn("reason", reason)
-    dropped = tagged.filter(F.col("reason") != "pass").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    passing = _invoice_select(tagged.filter(F.col("reason") == "pass"))
-    groups = passing.groupBy(*FACT_INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    kept = groups.agg(F.count(F.lit(1)).alias("kept"), F.sum(F.col("n") - 1).alias("repeat"))
-    passed = kept.select(F.explode(F.array(
-        F.struct(F.lit("kept").alias("reason"), F.col("kept").cast("long").alias("rows")),
-        F.struct(F.lit("repeat").alias("reason"), F.coalesce(F.col("repeat"), F.lit(0)).cast("long").alias("rows"))
-    )).alias("r")).select("r.*")
+    price = extended_price(F.col("UnitPrice"), F.col("Quantity"), F.col("Discount")).cast("double")
+    keyed = lines.select(reason.alias("_reason"), *[
+        F.when(reason == "pass", price if c == "ExtendedPrice" else F.col(c)).alias(c)
+        for c in FACT_INVOICE_COLUMNS])
+    groups = keyed.groupBy("_reason", *FACT_INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_reason = groups.groupBy("_reason").agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("lines"))
+    counted = per_reason.select(F.explode(F.when(
+        F.col("_reason") == "pass",
+        F.array(F.struct(F.lit("kept").alias("reason"), F.col("groups").alias("rows")),
+                F.struct(F.lit("repeat").alias("reason"), (F.col("lines") - F.col("groups")).alias("rows"))))
+        .otherwise(F.array(F.struct(F.col("_reason").alias("reason"), F.col("lines").alias("rows")))))
+        .alias("r")).select("r.reason", F.col("r.rows").cast("long").alias("rows"))
     spark = src.orders.sparkSession
     all_reasons = spark.createDataFrame([(r, i) for i, r in enumerate(ROW_LOSS_REASONS)], "reason string, ord int")
-    counted = dropped.select("reason", F.col("rows").cast("long")).unionByName(passed)
     return (all_reasons.join(counted, "reason", "left")
             .select("reason", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"), "ord")
             .orderBy("ord").drop("ord"))
