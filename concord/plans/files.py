@@ -136,14 +136,39 @@ class ExtractPairs:
 
     # -- keyed ------------------------------------------------------------------------------
 
-    def keyed_summary(self, key: str = "Order ID", nulls_equal: bool = False) -> DataFrame:
-        """Per pair, rows aligned on ``key`` (full outer; repeated keys align every combination)."""
-        kidx = F.array_position(F.col("common"), F.lit(key)).cast("int")
+    def _key_positions(self, keys) -> Column:
+        """1-based positions of the key columns in each pair's common columns.
+
+        A key is a column name, or a 1-based ordinal into the common columns in code-point
+        order; an ordinal outside the common columns of some pair is rejected.
+        """
+        keys = [keys] if isinstance(keys, (str, int)) else list(keys)
+        ordinals = [k for k in keys if isinstance(k, int)]
+        if ordinals:
+            smallest = self.pairs.agg(F.min(F.size("common"))).first()[0] or 0
+            bad = [k for k in ordinals if k < 1 or k > smallest]
+            if bad:
+                raise ValueError(f"key ordinals {bad} are outside the common columns (1..{smallest})")
+        return F.array(*[F.lit(k) if isinstance(k, int)
+                         else F.array_position(F.col("common"), F.lit(k)).cast("int") for k in keys])
+
+    def _keyed_rows(self, keys) -> DataFrame:
+        """Rows of pairs holding every key column, with the typed key tuple and the typed
+        values of the other common columns (``cv``)."""
+        kpos = self._key_positions(keys)
         cv = self.canonical(F.col("vals"), F.col("numeric"))
-        rows = self.rows.filter(kidx > 0).select(
-            "file_pair", "side", "line_no", F.col("file_name"),
-            F.try_element_at(cv, kidx).alias("key"),
-            F.filter(cv, lambda x, i: i + 1 != kidx).alias("cv"))
+        return (self.rows.withColumn("_kpos", kpos)
+                .filter(F.forall("_kpos", lambda p: p > 0))
+                .withColumn("key", F.transform("_kpos", lambda p: F.try_element_at(cv, p)))
+                .withColumn("cv", F.filter(cv, lambda x, i: ~F.array_contains(F.col("_kpos"), i + 1)))
+                .withColumn("names", F.filter("common", lambda c, i: ~F.array_contains(F.col("_kpos"), i + 1))))
+
+    def keyed_summary(self, key="Order ID", nulls_equal: bool = False) -> DataFrame:
+        """Per pair, rows aligned on ``key`` (full outer; repeated keys align every combination).
+
+        ``key`` is a column name, a 1-based ordinal, or a list of them for a composite key.
+        """
+        rows = self._keyed_rows(key).select("file_pair", "side", "line_no", "file_name", "key", "cv")
         g = ["file_pair", "key"]
         comparable = F.lit(True) if nulls_equal else ~F.exists("cv", lambda x: x.isNull())
         by_tuple = (rows.groupBy(*g, "cv")
@@ -170,17 +195,20 @@ class ExtractPairs:
                          | (F.col("lo") != F.col("hi")))
         else:
             col_fails = F.col("one_sided") | (F.col("nulls") > 0) | (F.col("lo") != F.col("hi"))
-        names = F.filter("common", lambda c: c != F.lit(key))
+        kpos = self._key_positions(key)
+        names = self.pairs.select("file_pair", F.filter(
+            "common", lambda c, i: ~F.array_contains(kpos, i + 1)).alias("names"))
         failing_cols = (stats.filter(col_fails).select("file_pair", "i").distinct()
-                        .join(self.pairs, "file_pair")
-                        .select("file_pair", F.element_at(names, F.col("i") + 1).alias("name"))
+                        .join(names, "file_pair")
+                        .select("file_pair", F.element_at("names", F.col("i") + 1).alias("name"))
                         .groupBy("file_pair").agg(F.array_join(F.array_sort(F.collect_list("name")), ", ")
                                                   .alias("mismatched_columns")))
-        out = (self.pairs.filter(F.array_contains("common", key))
+        n_keys = 1 if isinstance(key, (str, int)) else len(key)
+        out = (self.pairs.filter(F.forall(kpos, lambda p: p > 0))
                .join(counts, "file_pair", "left").join(failing_cols, "file_pair", "left"))
         return out.select(
             "file_pair", F.coalesce("compared_rows", F.lit(0)).cast("long").alias("compared_rows"),
-            (F.size("common") - 1).cast("int").alias("compared_columns"),
+            (F.size("common") - n_keys).cast("int").alias("compared_columns"),
             F.coalesce("mismatch_count", F.lit(0)).cast("long").alias("mismatch_count"),
             F.coalesce("mismatched_columns", F.lit("")).alias("mismatched_columns"),
             F.when(F.coalesce("mismatch_count", F.lit(0)) == 0, "PASS").otherwise("FAIL").alias("test_result"))
@@ -198,10 +226,7 @@ class ExtractPairs:
         row appears once; with unique keys this is exactly the key alignment.
         """
         cv = self.canonical(F.col("vals"), F.col("numeric"))
-        kidx = F.array_position(F.col("common"), F.lit(key)).cast("int")
-        rows = (self.rows.filter(kidx > 0)
-                .withColumn("key", F.try_element_at(cv, kidx))
-                .withColumn("key_group", F.coalesce(F.col("key"), F.lit("")))
+        rows = (self._keyed_rows(key).withColumn("key_group", F.col("key"))
                 .withColumn("cv", cv))
         numbered = row_position(rows, ["file_name", "key_group"], [F.col("line_no").asc()], name="occ")
         cols = ["file_pair", "key_group", "occ"]
@@ -215,14 +240,17 @@ class ExtractPairs:
             eq = F.coalesce(x == y, F.lit(False))
             return (eq | (x.isNull() & y.isNull())) if nulls_equal else eq
 
-        fails = F.size(F.filter("common", lambda c, i: (c != F.lit(key)) & ~(
+        keys = [key] if isinstance(key, (str, int)) else list(key)
+        kpos = self._key_positions(keys)
+        fails = F.size(F.filter("common", lambda c, i: ~F.array_contains(kpos, i + 1) & ~(
             both & same(F.try_element_at("c1", i + 1), F.try_element_at("c2", i + 1))))) > 0
-        names = [n for n in self.column_names() if n != key]
-        key_value = F.coalesce(
-            F.try_element_at("v1", F.array_position("common", F.lit(key)).cast("int")),
-            F.try_element_at("v2", F.array_position("common", F.lit(key)).cast("int")))
+        key_names = [k if isinstance(k, str) else f"key{j + 1}" for j, k in enumerate(keys)]
+        names = [n for n in self.column_names() if n not in key_names]
+        key_values = [F.coalesce(F.try_element_at("v1", F.element_at(kpos, j + 1)),
+                                 F.try_element_at("v2", F.element_at(kpos, j + 1))).alias(n)
+                      for j, n in enumerate(key_names)]
         return (aligned.filter(fails)
-                .select("file_pair", key_value.alias(key), *_value_columns(names, "_1", "v1"),
+                .select("file_pair", *key_values, *_value_columns(names, "_1", "v1"),
                         *_value_columns(names, "_2", "v2")))
 
     def sorted_report(self, ties: str = "columns", nulls_equal: bool = False) -> DataFrame:
@@ -248,15 +276,14 @@ class ExtractPairs:
                 .select("file_pair", "position", *_value_columns(names, "_1", "v1"),
                         *_value_columns(names, "_2", "v2")))
 
-    def key_status(self, key: str = "Order ID") -> DataFrame:
+    def key_status(self, key="Order ID") -> DataFrame:
         """Per pair: SUCCESS when the key is non-null and unique within each file, else STOPPED."""
-        kidx = F.array_position(F.col("common"), F.lit(key)).cast("int")
-        cv = self.canonical(F.col("vals"), F.col("numeric"))
-        keyed = self.rows.filter(kidx > 0).select("file_pair", "file_name", F.try_element_at(cv, kidx).alias("key"))
+        keyed = self._keyed_rows(key).select("file_pair", "file_name", "key")
         per_key = keyed.groupBy("file_pair", "file_name", "key").agg(F.count(F.lit(1)).alias("n"))
         bad = per_key.groupBy("file_pair").agg(
-            F.count_if(F.col("key").isNull() | (F.col("n") > 1)).alias("bad"))
-        return (self.pairs.filter(F.array_contains("common", key)).join(bad, "file_pair", "left")
+            F.count_if(F.exists("key", lambda k: k.isNull()) | (F.col("n") > 1)).alias("bad"))
+        kpos = self._key_positions(key)
+        return (self.pairs.filter(F.forall(kpos, lambda p: p > 0)).join(bad, "file_pair", "left")
                 .select("file_pair", F.when(F.coalesce("bad", F.lit(0)) > 0, "STOPPED")
                         .otherwise("SUCCESS").alias("execution_status")))
 

@@ -145,3 +145,23 @@ def test_sorted_report_columns(spark):
     assert [(r["position"], r["V_1"], r["V_2"]) for r in rows] == [(1, "2", "3")]
     assert rows[0].__fields__ == ["file_pair", "position", "Country_1", "Order Date_1", "Region_1", "V_1",
                                   "Country_2", "Order Date_2", "Region_2", "V_2"]
+
+
+def test_keys_by_ordinal_and_composite(pairs, spark):
+    by_name = {r["file_pair"]: tuple(r) for r in pairs.keyed_summary("Order ID").collect()}
+    # "Order ID" is the first common column of pair p in code-point order.
+    by_ordinal = {r["file_pair"]: tuple(r) for r in pairs.keyed_summary(1).collect()}
+    assert by_ordinal["p"] == by_name["p"]
+    a = ["K1|K2|V", "1|a|x", "1|b|y", "2|a|z"]
+    b = ["K1|K2|V", "1|b|y", "1|a|x", "2|a|w"]
+    two = ExtractPairs(ParsedExtracts(lines_frame(spark, {"c_1.txt": a, "c_2.txt": b})))
+    r = two.keyed_summary(["K1", "K2"]).first()
+    assert (r["compared_rows"], r["compared_columns"], r["mismatch_count"], r["mismatched_columns"]) == (3, 1, 1, "V")
+    assert two.key_status(["K1", "K2"]).first()["execution_status"] == "SUCCESS"
+    assert two.key_status("K1").first()["execution_status"] == "STOPPED"
+    report = two.keyed_report(["K1", "K2"]).collect()
+    assert [(x["K1"], x["K2"], x["V_1"], x["V_2"]) for x in report] == [("2", "a", "z", "w")]
+    with pytest.raises(ValueError):
+        two.keyed_summary(0)
+    with pytest.raises(ValueError):
+        two.keyed_summary(4)
