@@ -59,14 +59,18 @@ def mart_path(warehouse: str, table: str) -> str:
     return f"{warehouse}/{table}"
 
 
-def load_marts_into(spark: SparkSession, src: marts.Sources, warehouse: str) -> list[tuple[str, str, str]]:
-    """Write the four marts to ``warehouse`` in load order; returns (table, mode, outcome).
+def load_marts_into(spark: SparkSession, src: marts.Sources, warehouse: str,
+                    only: set[str] | None = None) -> list[tuple[str, str, str]]:
+    """Write the four marts (or those in ``only``) to ``warehouse`` in load order; returns
+    (table, mode, outcome).
 
     A create-only table that exists already is reported as ``exists_error`` and left as it was;
     the writes before it stand.
     """
     outcomes = []
     for table, mode in LOAD_PLAN:
+        if only is not None and table not in only:
+            continue
         df = marts.BUILDERS[table](src)
         try:
             if mode == "replace":
