@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from concord.sources.delimited import ParsedExtracts
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+CELL_SCHEMA = "file_name string, line_no bigint, column_name string, value string"
 
 
 def _read_batches(spark: SparkSession, path: str, upto: int, schema: str) -> DataFrame:
@@ -53,11 +54,18 @@ class ExtractStream:
         _write_batch(parsed.quarantine, f"{self.out}/quarantine", batch_id)
         _write_batch(still, f"{self.out}/waiting", batch_id)
 
+    def _read_or_empty(self, name: str, schema: str) -> DataFrame:
+        if _exists(self.spark, f"{self.out}/{name}"):
+            return self.spark.read.parquet(f"{self.out}/{name}").drop("batch")
+        return self.spark.createDataFrame([], schema)
+
     def cells(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/cells").drop("batch")
+        """Parsed cells so far: file_name, line_no, column_name, value."""
+        return self._read_or_empty("cells", CELL_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/quarantine").drop("batch")
+        """Quarantined lines so far: file_name, line_no."""
+        return self._read_or_empty("quarantine", "file_name string, line_no bigint")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -15,13 +15,16 @@ def arrivals(df, folder, parts=4, seed=11):
 def test_parse_stream_equals_batch_parse_and_resumes(spark, small_dir):
     base = new_workspace(spark, "t-stream-extracts")
     lines = spark.read.parquet(f"{small_dir}/flat_file_lines.parquet")
+    # Line 1 of every file (the header) arrives only in the second run, so data lines wait.
     arrivals(lines.filter(F.col("line_no") % 3 != 1), f"{base}/in/a")
+
+    def stream():
+        return spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in/*")
+
+    first = parse_extract_stream(spark, stream(), f"{base}/out", f"{base}/ckpt")
+    assert first.cells().count() == 0
     arrivals(lines.filter(F.col("line_no") % 3 == 1), f"{base}/in/b", seed=5)
-    first = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in/*")
-    # Run on the first half of the arrivals, then restart from the checkpoint with all of them.
-    partial = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in/a")
-    parse_extract_stream(spark, partial, f"{base}/out", f"{base}/ckpt")
-    job = parse_extract_stream(spark, first, f"{base}/out2", f"{base}/ckpt2")
+    job = parse_extract_stream(spark, stream(), f"{base}/out", f"{base}/ckpt")
     want = sorted(extracts.parse_delimited_files(spark, small_dir).collect())
     assert sorted(job.cells().collect()) == want
 
@@ -29,16 +32,23 @@ def test_parse_stream_equals_batch_parse_and_resumes(spark, small_dir):
 def test_load_stream_equals_batch_summary(spark, small_dir):
     base = new_workspace(spark, "t-stream-loads")
     target = spark.read.parquet(f"{small_dir}/wh_orders.parquet")
-    arrivals(target, f"{base}/in", parts=5)
-    stream = spark.readStream.schema(target.schema).option("maxFilesPerTrigger", 2).parquet(f"{base}/in")
+    early = F.col("etl_batch_id") < 20
+    arrivals(target.filter(early), f"{base}/in/a", parts=3)
     source = spark.read.parquet(f"{small_dir}/nw_orders.parquet")
-    job = reconcile_load_stream(spark, source, stream, ["OrderID"], f"{base}/out", f"{base}/ckpt")
+
+    def run():
+        stream = spark.readStream.schema(target.schema).option("maxFilesPerTrigger", 2).parquet(f"{base}/in/*")
+        return reconcile_load_stream(spark, source, stream, ["OrderID"], f"{base}/out", f"{base}/ckpt")
+
+    partial = run().summary().first()
+    assert partial["compared_rows"] == target.filter(early).count()
+    # The rest of the loads arrive; the job resumes from its checkpoint.
+    arrivals(target.filter(~early), f"{base}/in/b", parts=3)
+    job = run()
     assert job.summary().collect() == orders.reconcile_tables_summary(spark, small_dir).collect()
-    report = spark.read.parquet(f"{base}/out/report")
-    assert report.count() == job.summary().first()["mismatch_count"]
+    assert job.report().count() == job.summary().first()["mismatch_count"]
     # A restart with nothing new changes nothing.
-    again = reconcile_load_stream(spark, source, stream, ["OrderID"], f"{base}/out", f"{base}/ckpt")
-    assert again.summary().collect() == job.summary().collect()
+    assert run().summary().collect() == job.summary().collect()
 
 
 def test_repeated_key_in_a_later_batch_stops(spark, small_dir):
