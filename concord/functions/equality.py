@@ -70,7 +70,8 @@ def comparable(c: Column, dt: T.DataType, other: T.DataType, mode: str) -> Colum
     if a == b and a in ("string", "boolean"):
         return strip_text(c) if (a == "string" and mode == "text") else c
     if a == b and a == "other" and dt == other:
-        return c
+        # Maps have no equality in Spark; their sorted entries do.
+        return F.array_sort(F.map_entries(c)) if isinstance(dt, T.MapType) else c
     if mode == "text":
         return canonical_text(c)
     return None
@@ -110,4 +111,8 @@ def canonical_pair(s: Column, s_type: T.DataType, t: Column, t_type: T.DataType)
         return strip_text(s), strip_text(t)
     if a == b == "boolean":
         return s, t
+    if a == b == "other" and s_type == t_type:
+        if isinstance(s_type, T.MapType):
+            return F.array_sort(F.map_entries(s)), F.array_sort(F.map_entries(t))
+        return s, t
     return canonical_text(s), canonical_text(t)

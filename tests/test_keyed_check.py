@@ -131,3 +131,12 @@ def test_changing_k_rows_counts_k(spark, small_dir):
                                                           F.lit("other")).otherwise(F.col("o_orderpriority")))
     expected = orders.filter(F.col("o_orderkey") % 10 == 3).count()
     assert KeyedCheck(orders, changed, ["o_orderkey"]).run().mismatch_count == expected
+
+
+def test_maps_and_arrays_compare_by_content(spark):
+    src = spark.createDataFrame([(1, {"a": 1, "b": 2}, [1, 2]), (2, {"a": 1}, [1])],
+                                "k int, m map<string,int>, a array<int>")
+    tgt = spark.createDataFrame([(1, {"b": 2, "a": 1}, [1, 2]), (2, {"a": 2}, [1, None])],
+                                "k int, m map<string,int>, a array<int>")
+    counts = dict(KeyedCheck(src, tgt, ["k"]).run().column_counts)
+    assert counts == {"m": 1, "a": 1}

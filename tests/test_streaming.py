@@ -60,3 +60,30 @@ def test_repeated_key_in_a_later_batch_stops(spark, small_dir):
     source = spark.read.parquet(f"{small_dir}/nw_orders.parquet")
     job = reconcile_load_stream(spark, source, stream, ["OrderID"], f"{base}/out", f"{base}/ckpt")
     assert job.summary().first()["execution_status"] == "STOPPED"
+
+
+def test_run_log_stream_equals_latest_state_and_resumes(spark):
+    from concord.plans.runlog import EVENT_SCHEMA, latest_state
+    from concord.streaming.runlog import latest_state_stream
+    from datetime import datetime
+    # Run-log events made up for the test: one run finished, one still running, one failed,
+    # delivered out of order and partly twice.
+    events = [
+        ("r1", 1, "t", 0, datetime(2024, 1, 1, 0, 0, 0), "RUNNING", None, None, None, None),
+        ("r1", 1, "t", 1, datetime(2024, 1, 1, 0, 0, 5), "SUCCESS", "FAIL", 3, "m", "l"),
+        ("r2", 2, "u", 0, datetime(2024, 1, 1, 0, 1, 0), "RUNNING", None, None, None, None),
+        ("r3", 3, "v", 1, datetime(2024, 1, 1, 0, 2, 9), "FAILED", None, None, None, "l3"),
+        ("r3", 3, "v", 0, datetime(2024, 1, 1, 0, 2, 0), "RUNNING", None, None, None, None),
+    ]
+    base = new_workspace(spark, "t-stream-runlog")
+    df = spark.createDataFrame(events, EVENT_SCHEMA)
+    df.filter("seq = 1").write.parquet(f"{base}/in/a")
+
+    def run():
+        stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in/*")
+        return latest_state_stream(spark, stream, f"{base}/state", f"{base}/ckpt")
+
+    run()
+    df.write.parquet(f"{base}/in/b")
+    got = sorted(tuple(r) for r in run().collect())
+    assert got == sorted(tuple(r) for r in latest_state(df).collect())
