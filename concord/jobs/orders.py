@@ -18,7 +18,7 @@ from concord.operators.sketches import approx_distinct, multiset_fingerprint, ro
 from concord.plans.reconcile import KeyedCheck
 from concord.plans.runlog import RunLog
 from concord.plans.suite import CheckPlan, run_logged_check
-from concord.session import new_workspace
+from concord.session import materialize, new_workspace
 
 ORDER_KEY = ["OrderID"]
 
@@ -210,8 +210,8 @@ def drilldown_mismatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         fs = s.groupBy(rng).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rh").cast("decimal(38,0)")).alias("h"))
         ft = t.groupBy(rng).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rh").cast("decimal(38,0)")).alias("h"))
         joined = fs.join(ft, "r", "full")
-        bad = (joined.filter(~(fs["n"].eqNullSafe(ft["n"]) & fs["h"].eqNullSafe(ft["h"])))
-               .select("r").checkpoint(eager=True))
+        bad = materialize(joined.filter(~(fs["n"].eqNullSafe(ft["n"]) & fs["h"].eqNullSafe(ft["h"])))
+                          .select("r"), "drilldown-ranges")
         prev_bits = bits
     small = bounded_broadcast(bad.withColumnRenamed("r", "p"))
     prev = F.shiftrightunsigned(F.col("kh"), 64 - prev_bits)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concord.session import checkpoint_base
+from concord.session import materialize
 
 
 def row_position(df: DataFrame, group_cols: list[str], order: list[Column],
@@ -23,16 +23,14 @@ def row_position(df: DataFrame, group_cols: list[str], order: list[Column],
     positions among themselves; positions within a group have no gaps.
     """
     spark = df.sparkSession
-    checkpoint_base(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = [F.col(c) for c in group_cols]
-    # Partition ids and in-partition order are materialised once, to shared storage, so the
-    # counting pass and the numbering pass see exactly the same slices even if a task reruns.
-    ranged = (df.repartitionByRange(n, *groups, *order)
-              .sortWithinPartitions(*groups, *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # Slice ids and in-slice order are written once to shared storage, so the counting pass
+    # and the numbering pass see exactly the same slices even if a task reruns.
+    ranged = materialize(df.repartitionByRange(n, *groups, *order)
+                         .sortWithinPartitions(*groups, *order)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     counts = (ranged.groupBy("_pid", *group_cols)
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

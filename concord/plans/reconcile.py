@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from concord.functions.equality import cells_equal
 from concord.operators.columns import ColumnPair, find_columns, pair_columns, pairs_frame
 from concord.operators.keys import KeyProfile, key_profile
-from concord.session import checkpoint_base
+from concord.session import materialize
 
 SUMMARY_SCHEMA = ("execution_status string, test_result string, compared_rows bigint, "
                   "compared_columns int, mismatch_count bigint, source_only_rows bigint, "
@@ -153,8 +153,7 @@ class KeyedCheck:
     def staged(self) -> DataFrame:
         """Failing rows, computed once and checkpointed to shared storage."""
         if self._staged is None:
-            checkpoint_base(self.spark)
-            self._staged = self.failing_rows().checkpoint(eager=True)
+            self._staged = materialize(self.failing_rows(), "failing-rows")
         return self._staged
 
     def run(self) -> CheckResult:

@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Settings that suit reconciliation jobs: adaptive execution re-plans joins from real
 # sizes, splits skewed join partitions and coalesces small shuffle partitions.
@@ -60,3 +62,19 @@ def checkpoint_base(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint base, unique to this call."""
     return f"{checkpoint_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Compute ``df`` once, write it as Parquet under the checkpoint base, and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but runs a single job (an uncached
+    ``checkpoint()`` computes its plan twice) and stores the rows columnar and compressed.
+    A lost executor afterwards costs a re-read, never a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, name)
+    # Parquet has no untyped column: a column that is null by construction is stored as text.
+    cols = [F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, T.NullType)
+            else F.col(f"`{f.name}`") for f in df.schema.fields]
+    df.select(*cols).write.parquet(path)
+    return spark.read.parquet(path)
