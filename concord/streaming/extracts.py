@@ -9,6 +9,7 @@ whatever the arrival order, batch sizes or restarts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -38,6 +39,8 @@ class ExtractStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        # The micro-batch feeds several writes below; keep it for the length of this call.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         lines = batch.select("file_name", F.col("line_no").cast("long"), "line")
         headers = lines.filter(F.col("line_no") == 1)
         _write_batch(headers, f"{self.out}/headers", batch_id)
@@ -53,6 +56,7 @@ class ExtractStream:
         _write_batch(parsed.cells(), f"{self.out}/cells", batch_id)
         _write_batch(parsed.quarantine, f"{self.out}/quarantine", batch_id)
         _write_batch(still, f"{self.out}/waiting", batch_id)
+        batch.unpersist()
 
     def _read_or_empty(self, name: str, schema: str) -> DataFrame:
         if _exists(self.spark, f"{self.out}/{name}"):
