@@ -19,6 +19,7 @@ one.  A row missing a side fails every pair, and always counts as a mismatch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -141,8 +142,11 @@ class KeyedCheck:
     def profiles(self) -> tuple[KeyProfile, KeyProfile]:
         """Key profiles of (source, target); computed once."""
         if self._profiles is None:
-            self._profiles = (key_profile(self.source, self.source_keys),
-                              key_profile(self.target, self.target_keys))
+            # The two profiles are independent jobs; submit them together.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                src = pool.submit(key_profile, self.source, self.source_keys)
+                tgt = pool.submit(key_profile, self.target, self.target_keys)
+                self._profiles = (src.result(), tgt.result())
         return self._profiles
 
     @property
