@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from concord.plans.files import ExtractPairs
 from concord.sources.delimited import ParsedExtracts
@@ -165,3 +167,20 @@ def test_keys_by_ordinal_and_composite(pairs, spark):
         two.keyed_summary(0)
     with pytest.raises(ValueError):
         two.keyed_summary(4)
+
+
+# Generated file contents: keys from a small domain (repeats and empty keys likely), values that
+# mix numbers written differently, text with blanks and case changes, and empty cells.
+KEYS = st.sampled_from(["1", "2", "3", ""])
+VALUES = st.sampled_from(["", "1", "1.0", "2", "a", " a", "A"])
+FILE = st.lists(st.tuples(KEYS, VALUES, VALUES), min_size=0, max_size=6)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(one=FILE, two=FILE, nulls_equal=st.booleans())
+def test_keyed_summary_property(spark, one, two, nulls_equal):
+    a = ["K|X|Y"] + ["|".join(r) for r in one]
+    b = ["Y|K|X"] + ["|".join((r[2], r[0], r[1])) for r in two]
+    pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"h_1.txt": a, "h_2.txt": b})))
+    got = [tuple(r)[1:5] for r in pairs.keyed_summary("K", nulls_equal).collect()]
+    assert got == [brute_keyed(a, b, "K", nulls_equal)]
