@@ -184,3 +184,38 @@ def test_keyed_summary_property(spark, one, two, nulls_equal):
     pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"h_1.txt": a, "h_2.txt": b})))
     got = [tuple(r)[1:5] for r in pairs.keyed_summary("K", nulls_equal).collect()]
     assert got == [brute_keyed(a, b, "K", nulls_equal)]
+
+
+def brute_sorted(a_lines, b_lines):
+    a, b = typed_rows(a_lines), typed_rows(b_lines)
+    common = sorted(set(a_lines[0].split("|")) & set(b_lines[0].split("|")))
+    order = [c for c in ("Country", "Region", "Order Date") if c in common]
+    order += [c for c in common if c not in order]
+
+    def key(row):
+        return [(row[c] is None, row[c][1] if row[c] is not None else 0) for c in order]
+
+    a, b = sorted(a, key=key), sorted(b, key=key)
+    failing, names = 0, set()
+    for i in range(max(len(a), len(b))):
+        ra = a[i] if i < len(a) else None
+        rb = b[i] if i < len(b) else None
+        bad = [c for c in common if ra is None or rb is None or ra[c] is None or ra[c] != rb[c]]
+        failing += bool(bad)
+        names.update(bad)
+    return max(len(a), len(b)), len(common), failing, ", ".join(sorted(names))
+
+
+# Generated rows for the positional comparison: few distinct sort values so that ties occur.
+SORT_ROW = st.tuples(st.sampled_from(["X", "Y", ""]), st.sampled_from(["r", "R"]),
+                     st.sampled_from(["d1", "d2"]), st.sampled_from(["", "1", "2.5", "10"]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(one=st.lists(SORT_ROW, max_size=6), two=st.lists(SORT_ROW, max_size=6))
+def test_sorted_summary_property(spark, one, two):
+    a = ["Country|Region|Order Date|V"] + ["|".join(r) for r in one]
+    b = ["V|Order Date|Region|Country"] + ["|".join(reversed(r)) for r in two]
+    pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"g_1.txt": a, "g_2.txt": b})))
+    got = [tuple(r)[1:5] for r in pairs.sorted_summary().collect()]
+    assert got == [brute_sorted(a, b)]
