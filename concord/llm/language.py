@@ -56,9 +56,9 @@ class LanguageModels:
         counts = [self._count(words[x]) for x in self.languages]
         letters = {g for c in counts for g in c[1]}
         self.floor = 1.0 / (len(letters) + 2)
-        for n in range(1, ORDER + 1):
-            self._store(n, [c[n] for c in counts])
         self.most = np.full(len(self.languages), np.inf)
+        for n in range(1, ORDER + 1) if counts else ():
+            self._store(n, [c[n] for c in counts])
 
     @staticmethod
     def _count(words: Counter) -> dict[int, Counter]:

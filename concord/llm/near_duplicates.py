@@ -1,11 +1,14 @@
 """Group near-duplicate documents: one-permutation MinHash, banded buckets, star-shaped candidates.
 
 Texts with equal shingle sets are one node from the start.  Every node falls into one bucket per
-band of its signature.  In a bucket only the first node is compared with the others, and only with
-those that are not yet in its group.  It then leaves the bucket, and the rest goes on until all that
-is left there is one group.  So no link between nodes that share a bucket is lost, and a group of
-near copies costs about as many comparisons as it has members, not their square.  Sets whose sizes
-differ too much to be similar are never compared.
+band of its signature, and in each bucket only the first node is compared with the others, so that a
+group of near copies costs as many comparisons as it has members, not their square.
+
+Nodes that after this share a bucket with another group get exact buckets, one for each of their
+rarest shingles: similar sets must have one of these in common, while a line that many texts hold
+brings nothing together.  There, too, the first node is compared with all outside its group; then it
+leaves, until what is left in the bucket is one group.  So no link is lost between nodes that share a
+band.  Sets whose sizes differ too much to be similar are never compared.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from concord.llm.components import connected_components
@@ -109,14 +112,30 @@ def _sets(width: int):
     return sets
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    asked = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+def _rarest_shingles(asked: DataFrame, nodes: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
+    """A bucket for each shingle of a node that comes before those it must share with a similar set."""
+    each = _read_sets(asked, nodes, source, width).select(
+        "node", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
+    often = each.groupBy("bucket").agg(F.count("*").alias("often")).filter("often > 1")
+    ranked = each.join(often, "bucket", "left").withColumn("place", F.row_number().over(
+        Window.partitionBy("node").orderBy(F.coalesce("often", F.lit(1)), "bucket")))
+    return ranked.filter((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+                         & F.col("often").isNotNull()).select("node", "n", "bucket")
+
+
+def _read_sets(asked: DataFrame, nodes: DataFrame, source: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets of some nodes, read from their texts again."""
     wanted = asked.join(nodes.select("node", "id", "key"), "node")
     read = map_batches(source.join(wanted.select("id").distinct(), "id", "left_semi"), _sets(width),
                        "key binary, shingles array<bigint>")
-    sets = materialize(read.join(wanted.select("key", "node"), "key").dropDuplicates(["node"])
+    return materialize(read.join(wanted.select("key", "node"), "key").dropDuplicates(["node"])
                        .select("node", "shingles"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    asked = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    sets = _read_sets(asked, nodes, source, width)
     side = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     # The second node's set moves along; the first one's, which many pairs may share, stays.
@@ -176,6 +195,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 groups = connected_components(links)
         if members.isEmpty():
             break
+        if not turn:
+            known = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            mixed_up = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            asked = known.join(mixed_up.filter("low <> high"), "bucket").select("node").distinct()
+            members = materialize(_rarest_shingles(asked, nodes, source, width, percent), "members")
         turn += 1
 
     # Copies share their node's group; the smallest id of a group names it.

@@ -78,6 +78,8 @@ def fit_rule_ensemble(values: dict[str, np.ndarray], labels: np.ndarray,
     if len(labels) == 0 or labels.min() == labels.max():
         return (0.0 if len(labels) == 0 else 4.0 * (2 * int(labels[0]) - 1)), []
     rules = tree_rules(values, labels)
+    if not rules:
+        return float(np.log(labels.mean() / (1 - labels.mean()))), []
     x = np.column_stack([holds(r, values, len(labels)) for r in rules]).astype(float)
     intercept, weights = lasso_logistic(x, labels, penalty)
     return float(intercept), [(float(w), r) for w, r in zip(weights, rules) if abs(w) > 1e-6]
