@@ -47,6 +47,13 @@ def family(dt: T.DataType) -> str:
 _NUMERIC = ("integral", "decimal", "fractional")
 
 
+def _exact(c: Column) -> Column:
+    """A number with its exact decimal value beside the double, for comparing a floating-point
+    column with an exact one: doubles alone would merge long ids that are one apart."""
+    return F.when(c.isNotNull(), F.struct((c.cast("double") + F.lit(0.0)).alias("near"),
+                                          c.try_cast("decimal(38,10)").alias("exact")))
+
+
 def _nan_to_null(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, _FRACTIONAL):
         return F.when(F.isnan(c), F.lit(None).cast(dt)).otherwise(c)
@@ -62,7 +69,8 @@ def comparable(c: Column, dt: T.DataType, other: T.DataType, mode: str) -> Colum
     a, b = family(dt), family(other)
     if a in _NUMERIC and b in _NUMERIC:
         if "fractional" in (a, b):
-            return _nan_to_null(c, dt).cast("double") if mode == "value" else c.cast("double")
+            c = _nan_to_null(c, dt) if mode == "value" else c
+            return c.cast("double") if a == b else _exact(c)
         # Integral and decimal mixes widen exactly under Spark's own comparison rules.
         return c.cast("long") if (a == "integral" and b == "integral") else c
     if a == "datetime" and b == "datetime":
@@ -99,7 +107,7 @@ def canonical_pair(s: Column, s_type: T.DataType, t: Column, t_type: T.DataType)
     if a in _NUMERIC and b in _NUMERIC:
         if "fractional" in (a, b):
             # Adding 0.0 turns -0.0 into 0.0, which compares equal to it.
-            return s.cast("double") + F.lit(0.0), t.cast("double") + F.lit(0.0)
+            return (s.cast("double") + F.lit(0.0), t.cast("double") + F.lit(0.0)) if a == b else (_exact(s), _exact(t))
         if a == "integral" and b == "integral":
             return s.cast("long"), t.cast("long")
         scale = max(getattr(s_type, "scale", 0), getattr(t_type, "scale", 0))

@@ -73,8 +73,13 @@ def reconcile_sorted_files_file_order(spark: SparkSession, data_dir: str) -> Dat
     return ExtractPairs(parsed(spark, data_dir)).sorted_summary(ties="file")
 
 
+def reconcile_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing aligned rows of the keyed comparison of each extract pair, both sides' values."""
+    return ExtractPairs(parsed(spark, data_dir)).failing_alignments(KEY)
+
+
 def reconcile_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing rows of the keyed comparison of each extract pair, both files' values."""
+    """Rows of every key that fails the keyed comparison, each listed once per file."""
     return ExtractPairs(parsed(spark, data_dir)).keyed_report(KEY)
 
 

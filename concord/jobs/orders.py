@@ -7,13 +7,11 @@ run log, staged rows and exports under a fresh folder in the session's checkpoin
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.functions.equality import canonical_pair
 from concord.operators.keys import key_profile_frame
-from concord.operators.lookup import bounded_broadcast
 from concord.operators.sketches import approx_distinct, multiset_fingerprint, row_hash
 from concord.plans.reconcile import KeyedCheck
 from concord.plans.runlog import RunLog
@@ -171,8 +169,6 @@ def fingerprint_compare(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "source_rows bigint, target_rows bigint, fingerprints_equal boolean")
 
 
-# Hash-space levels of the drill-down: the key space is cut into 2^bits ranges at each level.
-DRILLDOWN_LEVELS = (10, 20, 30)
 
 
 def drilldown_mismatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,13 +193,15 @@ def drilldown_mismatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                          row_hash(value_cols, "drilldown").alias("rh"))
 
     # Each level aggregates only (key hash, row hash); compute them once per side.
-    s = prepare(src).persist(StorageLevel.MEMORY_AND_DISK)
-    t = prepare(tgt).persist(StorageLevel.MEMORY_AND_DISK)
+    s = materialize(prepare(src), "drilldown-source")
+    t = materialize(prepare(tgt), "drilldown-target")
     bad = None
-    for bits in DRILLDOWN_LEVELS:
+    # Ranges of about 64 rows, then of about one: wider ones would nearly all disagree.
+    rows = max(p.rows for p in check.profiles())
+    for bits in (max(1, rows.bit_length() - 6), min(63, max(2, rows.bit_length()))):
         rng = F.shiftrightunsigned(F.col("kh"), 64 - bits).alias("r")
         if bad is not None:
-            small = bounded_broadcast(bad.withColumnRenamed("r", "p"))
+            small = bad.withColumnRenamed("r", "p")
             prev = F.shiftrightunsigned(F.col("kh"), 64 - prev_bits)
             s = s.join(small, prev == F.col("p"), "left_semi")
             t = t.join(small, prev == F.col("p"), "left_semi")
@@ -213,7 +211,7 @@ def drilldown_mismatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         bad = materialize(joined.filter(~(fs["n"].eqNullSafe(ft["n"]) & fs["h"].eqNullSafe(ft["h"])))
                           .select("r"), "drilldown-ranges")
         prev_bits = bits
-    small = bounded_broadcast(bad.withColumnRenamed("r", "p"))
+    small = bad.withColumnRenamed("r", "p")
     prev = F.shiftrightunsigned(F.col("kh"), 64 - prev_bits)
     s = s.join(small, prev == F.col("p"), "left_semi").withColumn("_s", F.lit(True))
     t = t.join(small, prev == F.col("p"), "left_semi").withColumn("_t", F.lit(True))

@@ -1,2 +1,2 @@
 """DataFrame operators the checks are assembled from: column pairing, key profiles,
-alignment, sorted positions, bounded broadcasts and order-independent fingerprints."""
+alignment, sorted positions and order-independent fingerprints."""

@@ -21,11 +21,11 @@ when their measured shuffle size is small.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concord.operators.position import row_position
+from concord.session import materialize
 from concord.sources.delimited import ParsedExtracts
 
 # A value that a delimited reader would take as a number (blanks around it allowed).
@@ -35,6 +35,21 @@ SUMMARY_SCHEMA = ("file_pair string, compared_rows bigint, compared_columns int,
                   "mismatch_count bigint, mismatched_columns string, test_result string")
 
 
+def exact_number(text: Column) -> Column:
+    """One spelling for every number: ``+007.50`` is ``7.5``, ``1e3`` is ``1000``.
+
+    All digits count, so that long ids stay apart.  With an exponent, up to 18 decimal places count;
+    a number too large for that is compared as a double.
+    """
+    t = F.trim(text)
+    plain = F.when(t.rlike("[eE]"), F.coalesce(F.translate(F.format_number(t.try_cast("decimal(38,18)"), 18), ",", ""),
+                                               t.try_cast("double").cast("string"))).otherwise(t)
+    whole = F.regexp_replace(F.regexp_replace(plain, r"^[+-]?0*", ""), r"^(?=\.|\z)", "0")
+    digits = F.when(F.contains(whole, F.lit(".")) & ~whole.rlike("[eE]"),
+                    F.regexp_replace(whole, r"\.?0*\z", "")).otherwise(whole)
+    return F.when(F.startswith(plain, F.lit("-")) & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
+
+
 def file_pair(name: Column) -> Column:
     return F.regexp_replace(name, r"_[12]\.txt\z", "")
 
@@ -59,10 +74,10 @@ class ExtractPairs:
                 .join(self.pairs, "file_pair"))
         vals = F.transform("common", lambda c: F.try_element_at(
             F.col("fields"), F.array_position(F.col("header"), c).cast("int")))
-        # Parsed rows feed the typing pass and every comparison; keep them rather than parse
-        # again per branch (a lost block is recomputed from the lines).
-        wide = (rows.select("file_pair", "side", "file_name", "line_no", "common", vals.alias("vals"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        # Parsed rows feed the typing pass and every comparison.  They are written once per object,
+        # so that a later check reads the files as they are then.
+        wide = materialize(rows.select("file_pair", "side", "file_name", "line_no", "common", vals.alias("vals")),
+                           "extract-rows")
         numeric = (wide.select("file_name", F.posexplode("vals").alias("i", "v"))
                    .groupBy("file_name", "i")
                    .agg(F.bool_and(F.col("v").isNull() | F.col("v").rlike(NUMBER)).alias("num"))
@@ -78,10 +93,10 @@ class ExtractPairs:
 
     @staticmethod
     def canonical(vals: Column, numeric: Column) -> Column:
-        """Typed value of each cell as text: ``n:<double>`` or ``t:<text>``, null for null."""
+        """Typed value of each cell as text: ``n:<number>`` or ``t:<text>``, null for null."""
         return F.transform(vals, lambda v, i: F.when(v.isNull(), F.lit(None).cast("string"))
                            .when(F.element_at(numeric, i + 1),
-                                 F.concat(F.lit("n:"), (F.trim(v).try_cast("double") + F.lit(0.0)).cast("string")))
+                                 F.concat(F.lit("n:"), exact_number(v)))
                            .otherwise(F.concat(F.lit("t:"), v)))
 
     # -- sorted positions -------------------------------------------------------------------
@@ -111,6 +126,7 @@ class ExtractPairs:
             v = F.try_element_at(F.col("vals"), pos)
             num = F.try_element_at(F.col("numeric"), pos)
             order.append(F.when(num, F.trim(v).try_cast("double")).asc_nulls_last())
+            order.append(F.when(num, F.trim(v).try_cast("decimal(38,10)")).asc_nulls_last())
             order.append(F.when(~num, v).asc_nulls_last())
         order.append(F.col("line_no").asc())
         return row_position(df.drop("_idx"), ["file_name"], order)
@@ -163,12 +179,9 @@ class ExtractPairs:
                 .withColumn("cv", F.filter(cv, lambda x, i: ~F.array_contains(F.col("_kpos"), i + 1)))
                 .withColumn("names", F.filter("common", lambda c, i: ~F.array_contains(F.col("_kpos"), i + 1))))
 
-    def keyed_summary(self, key="Order ID", nulls_equal: bool = False) -> DataFrame:
-        """Per pair, rows aligned on ``key`` (full outer; repeated keys align every combination).
-
-        ``key`` is a column name, a 1-based ordinal, or a list of them for a composite key.
-        """
-        rows = self._keyed_rows(key).select("file_pair", "side", "line_no", "file_name", "key", "cv")
+    def _key_groups(self, keys, nulls_equal: bool) -> tuple[DataFrame, DataFrame]:
+        """The keyed rows, and per key its rows on each side and its aligned and failing combinations."""
+        rows = self._keyed_rows(keys).select("file_pair", "side", "line_no", "file_name", "key", "cv")
         g = ["file_pair", "key"]
         comparable = F.lit(True) if nulls_equal else ~F.exists("cv", lambda x: x.isNull())
         by_tuple = (rows.groupBy(*g, "cv")
@@ -178,6 +191,14 @@ class ExtractPairs:
         aligned = F.when((F.col("n1") > 0) & (F.col("n2") > 0), F.col("n1") * F.col("n2")) \
             .otherwise(F.col("n1") + F.col("n2"))
         groups = groups.withColumn("aligned", aligned).withColumn("fail", F.col("aligned") - F.col("eq"))
+        return rows, groups
+
+    def keyed_summary(self, key="Order ID", nulls_equal: bool = False) -> DataFrame:
+        """Per pair, rows aligned on ``key`` (full outer; repeated keys align every combination).
+
+        ``key`` is a column name, a 1-based ordinal, or a list of them for a composite key.
+        """
+        rows, groups = self._key_groups(key, nulls_equal)
         counts = groups.groupBy("file_pair").agg(F.sum("aligned").cast("long").alias("compared_rows"),
                                                  F.sum("fail").cast("long").alias("mismatch_count"))
         # Columns failing somewhere: only groups holding a failing combination are examined.
@@ -218,40 +239,40 @@ class ExtractPairs:
         names = {r["c"] for r in self.pairs.select(F.explode("common").alias("c")).distinct().collect()}
         return sorted(names, key=lambda n: [ord(ch) for ch in n])
 
-    def keyed_report(self, key: str = "Order ID", nulls_equal: bool = False) -> DataFrame:
-        """Failing rows of the keyed comparison: file_pair, the key, every ``_1`` value, then
-        every ``_2`` value (raw text as in the files).
+    def keyed_report(self, key="Order ID", nulls_equal: bool = False) -> DataFrame:
+        """Every row of every key that fails: file_pair, side, line_no, how many rows each side has
+        under the key (``rows_1``, ``rows_2``), and the row's values as in the file.
 
-        Rows sharing a key are paired by their order of occurrence within each file, so each
-        row appears once; with unique keys this is exactly the key alignment.
+        A row is listed once, however many rows of the other side it is compared with.
         """
-        cv = self.canonical(F.col("vals"), F.col("numeric"))
-        rows = (self._keyed_rows(key).withColumn("key_group", F.col("key"))
-                .withColumn("cv", cv))
-        numbered = row_position(rows, ["file_name", "key_group"], [F.col("line_no").asc()], name="occ")
-        cols = ["file_pair", "key_group", "occ"]
-        a = numbered.filter(F.col("side") == 1).select(*cols, "common", F.col("vals").alias("v1"), F.col("cv").alias("c1"))
-        b = numbered.filter(F.col("side") == 2).select(*cols, F.col("common").alias("common2"),
-                                                        F.col("vals").alias("v2"), F.col("cv").alias("c2"))
-        aligned = a.join(b, cols, "full").withColumn("common", F.coalesce("common", "common2"))
-        both = F.col("c1").isNotNull() & F.col("c2").isNotNull()
+        _, groups = self._key_groups(key, nulls_equal)
+        bad = groups.filter("fail > 0").select("file_pair", "key", F.col("n1").alias("rows_1"), F.col("n2").alias("rows_2"))
+        return (self._keyed_rows(key).join(bad, ["file_pair", "key"])
+                .select("file_pair", "side", "line_no", "rows_1", "rows_2",
+                        *_value_columns(self.column_names(), "", "vals")))
 
-        def same(x, y):
-            eq = F.coalesce(x == y, F.lit(False))
-            return (eq | (x.isNull() & y.isNull())) if nulls_equal else eq
+    def failing_alignments(self, key: str = "Order ID", nulls_equal: bool = False) -> DataFrame:
+        """Every failing aligned row: both line numbers, the key, and both sides' other values.
 
-        keys = [key] if isinstance(key, (str, int)) else list(key)
-        kpos = self._key_positions(keys)
-        fails = F.size(F.filter("common", lambda c, i: ~F.array_contains(kpos, i + 1) & ~(
-            both & same(F.try_element_at("c1", i + 1), F.try_element_at("c2", i + 1))))) > 0
-        key_names = [k if isinstance(k, str) else f"key{j + 1}" for j, k in enumerate(keys)]
-        names = [n for n in self.column_names() if n not in key_names]
-        key_values = [F.coalesce(F.try_element_at("v1", F.element_at(kpos, j + 1)),
-                                 F.try_element_at("v2", F.element_at(kpos, j + 1))).alias(n)
-                      for j, n in enumerate(key_names)]
-        return (aligned.filter(fails)
-                .select("file_pair", *key_values, *_value_columns(names, "_1", "v1"),
-                        *_value_columns(names, "_2", "v2")))
+        Rows under a repeated key align in every combination, as in ``keyed_summary``; only keys that
+        fail somewhere are joined.
+        """
+        _, groups = self._key_groups(key, nulls_equal)
+        bad = groups.filter("fail > 0").select("file_pair", "key")
+        rows = self._keyed_rows(key).join(bad, ["file_pair", "key"])
+        side = lambda n: rows.filter(F.col("side") == n).select(
+            "file_pair", "key", F.col("line_no").alias(f"line_no_{n}"), F.col("common").alias(f"common{n}"),
+            F.col("vals").alias(f"v{n}"), F.col("cv").alias(f"c{n}"))
+        aligned = side(1).join(side(2), ["file_pair", "key"], "full")
+        unequal = F.exists(F.arrays_zip("c1", "c2"), lambda x: ~(
+            x["c1"].eqNullSafe(x["c2"]) if nulls_equal else F.coalesce(x["c1"] == x["c2"], F.lit(False))))
+        names = [n for n in self.column_names() if n != key]
+        of = lambda n, k: F.try_element_at(F.col(f"v{k}"), F.array_position(F.col(f"common{k}"), F.lit(n)).cast("int"))
+        plain = lambda n: n.replace(" ", "_")
+        return (aligned.filter(F.col("v1").isNull() | F.col("v2").isNull() | unequal)
+                .select("file_pair", "line_no_1", "line_no_2",
+                        F.when(F.col("v1").isNotNull(), of(key, 1)).otherwise(of(key, 2)).alias(plain(key)),
+                        *[of(n, k).alias(f"{plain(n)}_{k}") for k in (1, 2) for n in names]))
 
     def sorted_report(self, ties: str = "columns", nulls_equal: bool = False) -> DataFrame:
         """Failing positions of the positional comparison: file_pair, position, the whole row of

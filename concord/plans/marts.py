@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from concord.functions.money import extended_price, round_money
 from concord.functions.text import concat_name
-from concord.operators.lookup import bounded_broadcast, bounded_broadcasts
 
 FACT_INVOICE_COLUMNS = [
     "ShipName", "ShipAddress", "ShipCity", "ShipRegion", "ShipPostalCode", "ShipCountry",
@@ -58,15 +57,14 @@ def _invoice_orders(src: Sources, shippers, customers, employees) -> DataFrame:
 
 
 def _invoice_lookups(src: Sources) -> list[DataFrame]:
-    """Shippers, customers, employees and products as the invoice needs them, each broadcast
-    when proven small (one Spark job proves all four)."""
-    return bounded_broadcasts([
+    """Shippers, customers, employees and products with the columns that the invoice needs."""
+    return [
         src.shippers.select("ShipperID").distinct(),
         src.customers.select("CustomerID", "CompanyName", "Address", "City", "Region",
                              "PostalCode", "Country"),
         src.employees.select("EmployeeID", concat_name(F.col("FirstName"), F.col("LastName"))
                              .alias("Salesperson")),
-        src.products.select("ProductID", "ProductName")])
+        src.products.select("ProductID", "ProductName")]
 
 
 def _invoice_select(joined: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def build_fact_invoice(src: Sources) -> DataFrame:
 
 def build_fact_order_details_extended(src: Sources) -> DataFrame:
     """Order lines with product name and the extended price rounded to cents."""
-    products = bounded_broadcast(src.products.select("ProductID", "ProductName"))
+    products = src.products.select("ProductID", "ProductName")
     price = round_money(extended_price(F.col("UnitPrice"), F.col("Quantity"), F.col("Discount")))
     return (src.order_details.join(products, "ProductID")
             .select("OrderID", "ProductID", "ProductName", "UnitPrice", "Quantity", "Discount",
@@ -96,7 +94,7 @@ def build_fact_order_details_extended(src: Sources) -> DataFrame:
 
 def build_dim_products(src: Sources) -> DataFrame:
     """Every product column plus its category name; products without a known category drop."""
-    categories = bounded_broadcast(src.categories.select("CategoryID", "CategoryName"))
+    categories = src.categories.select("CategoryID", "CategoryName")
     cols = [F.col(f"p.`{c}`") for c in src.products.columns]
     return (src.products.alias("p").join(categories.alias("c"), F.col("p.CategoryID") == F.col("c.CategoryID"))
             .select(*cols, F.col("c.CategoryName")).distinct())
@@ -104,7 +102,7 @@ def build_dim_products(src: Sources) -> DataFrame:
 
 def build_dim_demography(src: Sources) -> DataFrame:
     """Territories with their region description, null when the region is unknown."""
-    regions = bounded_broadcast(src.regions.select("RegionID", "RegionDescription"))
+    regions = src.regions.select("RegionID", "RegionDescription")
     t = src.territories
     return (t.join(regions, t["RegionID"] == regions["RegionID"], "left")
             .select(t["TerritoryID"], t["TerritoryDescription"], t["RegionID"], regions["RegionDescription"]))
@@ -129,13 +127,13 @@ def fact_invoice_row_loss(src: Sources) -> DataFrame:
     groups under its reason alone, a passing line under its invoice columns, so kept lines are
     the passing groups and repeats the rest of their members.  All seven reasons are listed.
     """
-    shippers, customers, employees, products = bounded_broadcasts([
+    shippers, customers, employees, products = [
         src.shippers.select(F.col("ShipperID"), F.lit(True).alias("_ship")).distinct(),
         src.customers.select("CustomerID", "CompanyName", "Address", "City", "Region", "PostalCode",
                              "Country", F.lit(True).alias("_cust")),
         src.employees.select("EmployeeID", concat_name(F.col("FirstName"), F.col("LastName"))
                              .alias("Salesperson"), F.lit(True).alias("_emp")),
-        src.products.select("ProductID", "ProductName", F.lit(True).alias("_prod"))])
+        src.products.select("ProductID", "ProductName", F.lit(True).alias("_prod"))]
     o = src.orders
     orders = (o.join(shippers, o["ShipVia"] == shippers["ShipperID"], "left")
               .join(customers, "CustomerID", "left")
@@ -170,7 +168,7 @@ def fact_invoice_row_loss(src: Sources) -> DataFrame:
 def orphan_order_lines(order_details: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines naming an order or a product that does not exist, counted per (order, product)."""
     known_orders = orders.select("OrderID", F.lit(True).alias("_o")).distinct()
-    known_products = bounded_broadcast(products.select("ProductID", F.lit(True).alias("_p")).distinct())
+    known_products = products.select("ProductID", F.lit(True).alias("_p")).distinct()
     flagged = (order_details.select("OrderID", "ProductID")
                .join(known_products, "ProductID", "left").join(known_orders, "OrderID", "left"))
     missing = (F.when(F.col("_o").isNull() & F.col("_p").isNull(), "both")

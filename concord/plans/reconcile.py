@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.functions.equality import cells_equal
+from concord.functions.equality import cells_equal, family
 from concord.operators.columns import ColumnPair, find_columns, pair_columns, pairs_frame
 from concord.operators.keys import KeyProfile, key_profile
 from concord.session import materialize
@@ -82,6 +82,11 @@ class KeyedCheck:
         self.source_keys = find_columns(source, self.key_names)
         self.target_keys = find_columns(target, self.key_names)
         self.how, self.mode, self.nulls_equal = how, mode, nulls_equal
+        for s, t in zip(self.source_keys, self.target_keys):
+            kinds = [family(df.schema[k].dataType) for df, k in ((source, s), (target, t))]
+            if kinds[0] != kinds[1] and not set(kinds) <= {"integral", "decimal"}:
+                raise TypeError(f"key {t}: the source has {source.schema[s].dataType.simpleString()}, the target "
+                                f"{target.schema[t].dataType.simpleString()}; cast one side before the check")
         self.carry = find_columns(target, carry or []) if carry else []
         self.suffixes = suffixes
         self.pairs: list[ColumnPair] = pair_columns(source, target, self.source_keys, self.target_keys)
@@ -208,7 +213,7 @@ class KeyedCheck:
                 cols += [F.col(f"s{j}").alias(p.source + self.suffixes[0]),
                          F.col(f"t{j}").alias(p.target + self.suffixes[1])]
         out = self.staged().select(*cols)
-        return out.orderBy(*self.key_names) if sort else out
+        return out.orderBy(*[F.col(f"`{k}`") for k in self.key_names]) if sort else out
 
     def _empty_report(self) -> DataFrame:
         cols = [F.col(f"`{k}`").alias(n) for k, n in zip(self.target_keys, self.key_names)]

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from concord.session import materialize
+
 
 class TableExistsError(RuntimeError):
     """A create-only write found the table already there."""
 
 
 def write_replace(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the table at ``path``, replacing any table there."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as the table at ``path``, replacing any table there.
+
+    The rows are computed and written aside first: if that fails, the old table is untouched.
+    """
+    materialize(df, "replacement").write.mode("overwrite").parquet(path)
 
 
 def write_replace_table(df: DataFrame, name: str) -> None:

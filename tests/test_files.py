@@ -126,17 +126,49 @@ def test_combinations_are_never_materialised(pairs):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_keyed_report_lists_failing_rows_once(pairs):
-    rep = pairs.keyed_report("Order ID").filter("file_pair = 'p'").collect()
-    keys = sorted((r["Order ID"] or "") for r in rep)
-    # Keys 2 (case drift on the second occurrence, empty remark), 3 (blank), 5, 9 (one-sided),
-    # the null keys (West row on both sides: remark d equal, but Order ID null on both) and 6.
-    got = {r["Order ID"]: (r["Region_1"], r["Region_2"]) for r in rep}
-    assert "1" not in got
-    assert got["3"] == ("East", " East")
-    assert got["5"] == ("West", None) and got["9"] == (None, "North")
-    assert rep[0].__fields__[:2] == ["file_pair", "Order ID"]
-    assert keys.count("2") == 2
+def test_keyed_report_lists_the_rows_of_failing_keys_once(pairs):
+    report = pairs.keyed_report("Order ID").filter("file_pair = 'p'").collect()
+    assert len({(r["side"], r["line_no"]) for r in report}) == len(report)
+    assert "1" not in {r["Order ID"] for r in report}
+    assert {(r["rows_1"], r["rows_2"]) for r in report if r["Order ID"] == "5"} == {(1, 0)}
+    assert sorted(r["Region"] for r in report if r["Order ID"] == "3") == [" East", "East"]
+
+
+def test_a_failing_pair_never_has_an_empty_report(spark):
+    lines = ["Order ID|V", "7|a", "7|b"]
+    pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"r_1.txt": lines, "r_2.txt": lines})))
+    assert pairs.keyed_summary().first()["mismatch_count"] == 2
+    assert pairs.keyed_report().count() == 4
+    assert sorted((r["V_1"], r["V_2"]) for r in pairs.failing_alignments().collect()) == [("a", "b"), ("b", "a")]
+
+
+def test_failing_alignments_number_the_mismatches(pairs):
+    for nulls_equal in (False, True):
+        counts = {r["file_pair"]: r["mismatch_count"] for r in pairs.keyed_summary("Order ID", nulls_equal).collect()}
+        found = pairs.failing_alignments("Order ID", nulls_equal).groupBy("file_pair").count().collect()
+        assert {r["file_pair"]: r["count"] for r in found} == {k: n for k, n in counts.items() if n}
+
+
+def test_long_ids_one_apart_stay_apart(spark):
+    one, two = ["Order ID|V", "9007199254740992|130.20"], ["Order ID|V", "9007199254740993|130.2"]
+    pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"n_1.txt": one, "n_2.txt": two, "m_1.txt": one,
+                                                            "m_2.txt": ["Order ID|V", "9007199254740992.0|1302e-1"]})))
+    got = {r["file_pair"]: (r["compared_rows"], r["test_result"]) for r in pairs.keyed_summary().collect()}
+    assert got == {"n": (2, "FAIL"), "m": (1, "PASS")}
+
+
+def test_a_rewritten_file_is_read_again(spark, tmp_path):
+    def verdict():
+        lines = spark.read.parquet(str(tmp_path / "lines"))
+        return ExtractPairs(ParsedExtracts(lines)).keyed_summary().first()["test_result"]
+
+    one = {"w_1.txt": ["Order ID|V", "1|a"], "w_2.txt": ["Order ID|V", "1|a"]}
+    for value, want in (("a", "PASS"), ("b", "FAIL")):
+        one["w_2.txt"][1] = f"1|{value}"
+        frame = lines_frame(spark, one).toPandas()
+        (tmp_path / "lines").mkdir(exist_ok=True)
+        frame.to_parquet(tmp_path / "lines" / "part.parquet")
+        assert verdict() == want
 
 
 def test_sorted_report_columns(spark):
@@ -162,7 +194,7 @@ def test_keys_by_ordinal_and_composite(pairs, spark):
     assert two.key_status(["K1", "K2"]).first()["execution_status"] == "SUCCESS"
     assert two.key_status("K1").first()["execution_status"] == "STOPPED"
     report = two.keyed_report(["K1", "K2"]).collect()
-    assert [(x["K1"], x["K2"], x["V_1"], x["V_2"]) for x in report] == [("2", "a", "z", "w")]
+    assert sorted((x["side"], x["K1"], x["K2"], x["V"]) for x in report) == [(1, "2", "a", "z"), (2, "2", "a", "w")]
     with pytest.raises(ValueError):
         two.keyed_summary(0)
     with pytest.raises(ValueError):

@@ -140,3 +140,16 @@ def test_maps_and_arrays_compare_by_content(spark):
                                 "k int, m map<string,int>, a array<int>")
     counts = dict(KeyedCheck(src, tgt, ["k"]).run().column_counts)
     assert counts == {"m": 1, "a": 1}
+
+
+def test_integers_compare_exactly_with_doubles(spark):
+    source = spark.createDataFrame([(1, 9007199254740993), (2, 5)], "id int, v bigint")
+    target = spark.createDataFrame([(1, 9007199254740992.0), (2, 5.0)], "id int, v double")
+    for mode in ("text", "value"):
+        assert KeyedCheck(source, target, ["id"], mode=mode).run().mismatch_count == 1
+
+
+def test_keys_of_different_kinds_are_refused(spark):
+    source, target = spark.createDataFrame([("01", 1)], "id string, v int"), spark.createDataFrame([(1, 1)], "id int, v int")
+    with pytest.raises(TypeError, match="cast one side"):
+        KeyedCheck(source, target, ["id"])
