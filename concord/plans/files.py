@@ -41,13 +41,14 @@ def exact_number(text: Column) -> Column:
     All digits count, so that long ids stay apart.  With an exponent, up to 18 decimal places count;
     a number too large for that is compared as a double.
     """
-    t = F.trim(text)
-    plain = F.when(t.rlike("[eE]"), F.coalesce(F.translate(F.format_number(t.try_cast("decimal(38,18)"), 18), ",", ""),
-                                               t.try_cast("double").cast("string"))).otherwise(t)
-    whole = F.regexp_replace(F.regexp_replace(plain, r"^[+-]?0*", ""), r"^(?=\.|\z)", "0")
-    digits = F.when(F.contains(whole, F.lit(".")) & ~whole.rlike("[eE]"),
-                    F.regexp_replace(whole, r"\.?0*\z", "")).otherwise(whole)
-    return F.when(F.startswith(plain, F.lit("-")) & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    t = F.regexp_replace(text, r"\s", "")
+    spelled = F.when(t.rlike("[eE]"), F.coalesce(
+        F.translate(F.format_number(t.try_cast("decimal(38,18)"), 18), ",", ""),
+        t.try_cast("double").cast("string"))).otherwise(t)
+    for pattern, by in ((r"^\+", ""), (r"^(-?)0+(?=\d)", "$1"), (r"^(-?)\.", "$10."),
+                        (r"^(-?\d+\.\d*?)0*\z", "$1"), (r"\.\z", ""), (r"^-0\z", "0")):
+        spelled = F.regexp_replace(spelled, pattern, by)
+    return spelled
 
 
 def file_pair(name: Column) -> Column:

@@ -95,7 +95,7 @@ def test_suite_outcomes_and_run_log(spark, spec_frame, catalog):
                          "pair_columns", "compare", "result"]
     assert trails[4][-1] == "check_keys"
     assert trails[5][-1] == "read_source" and trails[6][-1] == "resolve" and trails[7][-1] == "check_keys"
-    failed = steps.filter(F.col("step") == "read_source").filter(F.col("message").contains("Failed")).count()
+    failed = steps.filter(F.col("step") == "read_source").filter(F.col("message").contains("TableNotFound")).count()
     assert failed == 1
 
 
