@@ -11,6 +11,11 @@ from concord.sources.delimited import ParsedExtracts
 KEY = "Order ID"
 
 
+def _plain_names(df: DataFrame) -> DataFrame:
+    """Column names with ``_`` for each blank."""
+    return df.toDF(*[c.replace(" ", "_") for c in df.columns])
+
+
 def parsed(spark: SparkSession, data_dir: str) -> ParsedExtracts:
     return ParsedExtracts(spark.read.parquet(f"{data_dir}/flat_file_lines.parquet"))
 
@@ -86,3 +91,23 @@ def reconcile_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_sorted_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing positions of the positional comparison of each extract pair, both whole rows."""
     return ExtractPairs(parsed(spark, data_dir)).sorted_report()
+
+
+def reconcile_sorted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing positions of the positional comparison, under names without blanks."""
+    return _plain_names(reconcile_sorted_files_report(spark, data_dir))
+
+
+def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five data rows of every file, in file order and as sorted for the comparison."""
+    return _plain_names(ExtractPairs(parsed(spark, data_dir)).previews())
+
+
+def diff_files_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the files of a pair hold unequally often, compared without key or position."""
+    return _plain_names(ExtractPairs(parsed(spark, data_dir)).unshared_rows())
+
+
+def suggest_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column, and each two columns, would serve as the key of an extract pair."""
+    return ExtractPairs(parsed(spark, data_dir)).key_candidates()

@@ -41,13 +41,3 @@ def row_position(df: DataFrame, group_cols: list[str], order: list[Column],
     out = ranged.join(offsets, ["_pid", *group_cols])
     return (out.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long"))
             .drop("_pid", "_mid", "_first", "_offset"))
-
-
-def sort_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Ascending multi-column sort with nulls last."""
-    return df.orderBy(*[F.col(f"`{c}`").asc_nulls_last() for c in columns])
-
-
-def preview(df: DataFrame, n: int = 5, order: list[Column] | None = None) -> DataFrame:
-    """The first ``n`` rows: a top-n under ``order`` when given (repeatable), else any ``n``."""
-    return (df.orderBy(*order) if order else df).limit(n)

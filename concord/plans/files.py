@@ -21,12 +21,12 @@ when their measured shuffle size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concord.operators.position import row_position
 from concord.session import materialize
-from concord.sources.delimited import ParsedExtracts
+from concord.sources.delimited import ParsedExtracts, lines_frame
 
 # A value that a delimited reader would take as a number (blanks around it allowed).
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -59,10 +59,23 @@ def file_side(name: Column) -> Column:
     return F.regexp_extract(name, r"_([12])\.txt\z", 1)
 
 
+def two_files(spark: SparkSession, first: str, second: str, sep: str = "|",
+              sort_first: tuple[str, ...] = SORT_FIRST) -> ExtractPairs:
+    """Any two delimited files as one pair, whatever their names, folders and other columns are."""
+    pair = " - ".join(path.rstrip("/").rsplit("/", 1)[-1] for path in (first, second))
+    one, two = (lines_frame(spark, path).withColumn("file_name", F.lit(f"{pair}_{side}.txt"))
+                for side, path in ((1, first), (2, second)))
+    return ExtractPairs(ParsedExtracts(one.unionByName(two), sep), sort_first)
+
+
 class ExtractPairs:
-    """Typed, wide rows of both files of every extract pair."""
+    """Typed, wide rows of both files of every extract pair.
+
+    ``sort_first`` names the columns that lead the order of the positional comparison.
+    """
 
-    def __init__(self, parsed: ParsedExtracts):
+    def __init__(self, parsed: ParsedExtracts, sort_first: tuple[str, ...] = SORT_FIRST):
+        self.sort_first = sort_first
         self.spark = parsed.headers.sparkSession
         heads = parsed.headers.select("file_name", "header", file_pair(F.col("file_name")).alias("file_pair"),
                                       file_side(F.col("file_name")).alias("side"))
@@ -102,26 +115,17 @@ class ExtractPairs:
 
     # -- sorted positions -------------------------------------------------------------------
 
-    def positions(self, ties: str = "columns") -> DataFrame:
-        """Rows with their 0-based position in sorted order within their file.
-
-        The order is Country, Region, Order Date, then (``ties="columns"``) the other common
-        columns in name order, each ascending with nulls last, numbers by value and text by
-        code point; ``ties="file"`` sorts by the first three only and keeps file order among
-        rows tied on them.  Line number breaks any remaining tie.
-        """
-        firsts = F.array(*[F.lit(c) for c in SORT_FIRST])
+    def _in_order(self, ties: str) -> tuple[DataFrame, list[Column]]:
+        """The rows, and the expressions that sort them within their file."""
+        firsts = F.array(*[F.lit(c) for c in self.sort_first]).cast("array<string>")
         lead = F.filter(firsts, lambda c: F.array_contains(F.col("common"), c))
+        width = self.pairs.agg(F.max(F.size("common"))).first()[0] or 0
         if ties == "file":
-            order_cols = lead
+            order_cols, width = lead, min(width, len(self.sort_first))
         else:
             order_cols = F.concat(lead, F.filter("common", lambda c: ~F.array_contains(firsts, c)))
-        width = self.pairs.agg(F.max(F.size("common"))).first()[0] or 0
-        if ties == "file":
-            width = min(width, len(SORT_FIRST))
         idx = F.transform(order_cols, lambda c: F.array_position(F.col("common"), c).cast("int"))
-        df = self.rows.withColumn("_idx", idx)
-        order = []
+        order, spelled = [], []
         for k in range(width):
             pos = F.try_element_at(F.col("_idx"), F.lit(k + 1))
             v = F.try_element_at(F.col("vals"), pos)
@@ -129,8 +133,73 @@ class ExtractPairs:
             order.append(F.when(num, F.trim(v).try_cast("double")).asc_nulls_last())
             order.append(F.when(num, F.trim(v).try_cast("decimal(38,10)")).asc_nulls_last())
             order.append(F.when(~num, v).asc_nulls_last())
-        order.append(F.col("line_no").asc())
-        return row_position(df.drop("_idx"), ["file_name"], order)
+            spelled.append(v.asc_nulls_last())
+        if ties != "file":
+            order += spelled
+        return self.rows.withColumn("_idx", idx), [*order, F.col("line_no").asc()]
+
+    def positions(self, ties: str = "columns") -> DataFrame:
+        """Rows with their 0-based position in sorted order within their file.
+
+        The order is ``sort_first``, then (``ties="columns"``) the other common columns in name
+        order, each ascending with nulls last, numbers by value and text by code point, and last
+        the way numbers are written; ``ties="file"`` sorts by ``sort_first`` only and keeps file
+        order among rows tied on them.
+        """
+        rows, order = self._in_order(ties)
+        return row_position(rows, ["file_name"], order).drop("_idx")
+
+    def previews(self, n: int = 5) -> DataFrame:
+        """The first ``n`` data rows of each file, as they stand (``view`` file) and as sorted.
+
+        Each task keeps only its own first ``n`` rows of a file before they are brought together.
+        """
+        rows, order = self._in_order("columns")
+        views = [rows.withColumn("row_number", F.row_number().over(Window.partitionBy("file_name").orderBy(*by)))
+                 .filter(F.col("row_number") <= n).withColumn("view", F.lit(view))
+                 for view, by in (("file", [F.col("line_no")]), ("sorted", order))]
+        return views[0].unionByName(views[1]).select(
+            "file_name", "view", (F.col("row_number") - 1).alias("row_number"),
+            *_value_columns(self.column_names(), "", "vals"))
+
+    # -- whole rows -------------------------------------------------------------------------
+
+    def unshared_rows(self) -> DataFrame:
+        """Distinct rows that the two files hold unequally often, with their number in each.
+
+        Neither key nor position counts, so a missing row makes no other row fail.  Nulls are
+        equal here; of several spellings of a number the first is shown.
+        """
+        names = self.column_names()
+        values = [F.try_element_at("vals", F.array_position("common", F.lit(n)).cast("int")) for n in names]
+        return (self.rows.withColumn("cv", self.canonical(F.col("vals"), F.col("numeric")))
+                .groupBy("file_pair", "cv")
+                .agg(*[F.min(v).alias(n) for v, n in zip(values, names)],
+                     F.count_if(F.col("side") == 1).alias("rows_1"), F.count_if(F.col("side") == 2).alias("rows_2"))
+                .filter("rows_1 <> rows_2").drop("cv"))
+
+    def key_candidates(self) -> DataFrame:
+        """For every common column and every two of them, the rows of each file they don't tell apart.
+
+        A row is unclear if it has a null there or shares the values with another row of its file.
+        """
+        places = F.sequence(F.lit(1), F.size("common"))
+        chosen = F.flatten(F.transform(places, lambda i: F.transform(
+            F.filter(places, lambda j: j >= i), lambda j: F.array_distinct(F.array(i, j)))))
+        cv = self.canonical(F.col("vals"), F.col("numeric"))
+        held = (self.rows.filter(F.size("common") > 0).select("file_pair", "side", cv.alias("cv"), F.explode(chosen).alias("chosen"))
+                .groupBy("file_pair", "side", "chosen",
+                         F.transform("chosen", lambda i: F.element_at("cv", i)).alias("key"))
+                .agg(F.count("*").alias("n")))
+        unclear = F.when((F.col("n") > 1) | F.exists("key", lambda v: v.isNull()), F.col("n"))
+        counts = held.groupBy("file_pair", "chosen").agg(
+            *[F.sum(F.when(F.col("side") == k, unclear)).alias(f"unclear_rows_{k}") for k in (1, 2)])
+        of = lambda k: F.coalesce(f"unclear_rows_{k}", F.lit(0)).cast("long")
+        return (self.pairs.filter(F.size("common") > 0).select("file_pair", "common", F.explode(chosen).alias("chosen"))
+                .join(counts, ["file_pair", "chosen"], "left")
+                .select("file_pair", F.array_join(F.transform("chosen", lambda i: F.element_at("common", i)), ",")
+                        .alias("key_columns"), of(1).alias("unclear_rows_1"), of(2).alias("unclear_rows_2"),
+                        ((of(1) == 0) & (of(2) == 0)).alias("is_key")))
 
     def sorted_summary(self, ties: str = "columns", nulls_equal: bool = False) -> DataFrame:
         """Per pair: positions compared, columns, failing positions and failing column names."""

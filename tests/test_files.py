@@ -6,8 +6,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from concord.plans.files import ExtractPairs
+from concord.plans.files import ExtractPairs, two_files
 from concord.sources.delimited import ParsedExtracts
+from concord.sources.sinks import export_report, read_csv_export
 
 NUM = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
 
@@ -181,6 +182,35 @@ def test_sorted_report_columns(spark):
                                   "Country_2", "Order Date_2", "Region_2", "V_2"]
 
 
+def test_any_two_files_and_the_export_of_their_report(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "stock.csv").write_text("id;shelf;n\n1;b;5\n2;a;7\n3;c;\n")
+    (tmp_path / "stock.csv").write_text("n;id;note;shelf\n5.0;1;x;b\n8;2;y;a\n")
+    both = two_files(spark, str(tmp_path / "old" / "stock.csv"), str(tmp_path / "stock.csv"), ";", ("shelf",))
+    assert [tuple(r)[1:] for r in both.keyed_summary("id").collect()] == [(3, 2, 2, "n, shelf", "FAIL")]
+    report = both.sorted_report()
+    rows = sorted(tuple(r)[1:] for r in report.collect())
+    assert rows == [(0, "2", "7", "a", "2", "8", "a"), (2, "3", None, "c", None, None, None)]
+    path = export_report(report, str(tmp_path / "reports"))
+    assert sorted(tuple(r)[1:] for r in read_csv_export(spark, path, report.schema).collect()) == rows
+
+
+def test_previews_unshared_rows_and_key_candidates(spark):
+    one = ["K|Country|V", "3|b|1.0", "1|a|2", "1|a|2.0", "|c|4"]
+    two = ["K|Country|V", "1|a|2", "3|b|1", "5|c|4", "|c|4"]
+    pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"s_1.txt": one, "s_2.txt": two})))
+    shown = {(r["file_name"], r["view"], r["row_number"]): (r["K"], r["V"]) for r in pairs.previews(3).collect()}
+    assert len(shown) == 12
+    assert [shown["s_1.txt", "file", k] for k in range(3)] == [("3", "1.0"), ("1", "2"), ("1", "2.0")]
+    assert [shown["s_1.txt", "sorted", k] for k in range(3)] == [("1", "2"), ("1", "2.0"), ("3", "1.0")]
+    assert [shown["s_2.txt", "sorted", k] for k in range(3)] == [("1", "2"), ("3", "1"), ("5", "4")]
+    assert sorted(tuple(r) for r in pairs.unshared_rows().collect()) == [
+        ("s", "a", "1", "2", 2, 1), ("s", "c", "5", "4", 0, 1)]
+    found = {r["key_columns"]: tuple(r)[2:] for r in pairs.key_candidates().collect()}
+    assert found == {"Country": (2, 2, False), "K": (3, 1, False), "V": (2, 2, False), "Country,K": (3, 1, False),
+                     "Country,V": (2, 2, False), "K,V": (3, 1, False)}
+
+
 def test_keys_by_ordinal_and_composite(pairs, spark):
     by_name = {r["file_pair"]: tuple(r) for r in pairs.keyed_summary("Order ID").collect()}
     # "Order ID" is the first common column of pair p in code-point order.
