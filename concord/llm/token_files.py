@@ -117,6 +117,8 @@ def _encoder(definition: str) -> PieceEncoder:
     """The worker's encoder for a tokenizer, kept between tasks."""
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
+        # A task has one core; threads of the tokenizer would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _encoders.clear()
         _encoders[key] = PieceEncoder(definition)
     return _encoders[key]
@@ -127,7 +129,7 @@ def _write_blocks(definition, bits: int, end_id: int, id_type: pa.DataType):
         encoder, shard = _encoder(definition.value), TaskContext.get().partitionId()
         block, first = 0, 0
         for batch in batches:
-            for keys, own in text_runs(batch):
+            for keys, own in text_runs(batch, 1 << 20):
                 ids, sizes = encoder.encode(own)
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 ends = np.cumsum(sizes + 1)
