@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,26 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession):
+    """Delete, when the block ends, the rows that this thread's ``materialize`` calls wrote in it.
+
+    What is built on them must have been written or collected by then.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
     """Compute ``df`` once, write it as Parquet under the checkpoint base, and read it back.
 
@@ -73,6 +95,8 @@ def materialize(df: DataFrame, name: str = "staged") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_workspace(spark, name)
+    if (made := _made.get()) is not None:
+        made.append(path)
     # Parquet has no untyped column: a column that is null by construction is stored as text.
     cols = [F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, T.NullType)
             else F.col(f"`{f.name}`") for f in df.schema.fields]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from concord.functions.text import NULL_TOKENS
 from concord.operators.position import row_position
+from concord.session import materialize
 
 
 def _field_pattern(sep: str) -> str:
@@ -76,15 +77,15 @@ class ParsedExtracts:
         text = F.regexp_replace(F.col("line"), r"\r\z", "")
         clean = lines.select("file_name", F.col("line_no").cast("long").alias("line_no"),
                              text.alias("text"))
-        self.headers = (clean.filter(F.col("line_no") == 1)
-                        .select("file_name", F.transform(split_fields(F.col("text"), sep), unquote)
-                                .alias("header")))
-        data = clean.filter((F.col("line_no") > 1) & ~F.col("text").rlike(r"^\s*\z"))
-        # One header per file: adaptive execution broadcasts it when its measured size is small
-        # and otherwise splits a file too large for one task (skew join) at run time.
-        joined = data.join(self.headers, "file_name")
-        self.lines = joined.select("file_name", "line_no", "header",
-                                   field_values(F.col("text"), sep, null_tokens).alias("fields"))
+        # One header per file, written first: Spark then knows its size and sends a small table of
+        # headers to the lines instead of shuffling the lines by file.
+        self.headers = materialize(clean.filter(F.col("line_no") == 1)
+                                   .select("file_name", F.transform(split_fields(F.col("text"), sep), unquote)
+                                           .alias("header")), "headers")
+        # Lines are split below the join, so that its condition and its output share the fields.
+        data = (clean.filter((F.col("line_no") > 1) & ~F.col("text").rlike(r"^\s*\z"))
+                .select("file_name", "line_no", field_values(F.col("text"), sep, null_tokens).alias("fields")))
+        self.lines = data.join(self.headers, "file_name").select("file_name", "line_no", "header", "fields")
         too_long = F.size("fields") > F.size("header")
         self.quarantine = self.lines.filter(too_long).select("file_name", "line_no")
         self.rows = self.lines.filter(~too_long)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from concord.session import materialize
+from concord.session import materialize, temporary_stages
 
 
 class TableExistsError(RuntimeError):
@@ -19,7 +19,8 @@ def write_replace(df: DataFrame, path: str) -> None:
 
     The rows are computed and written aside first: if that fails, the old table is untouched.
     """
-    materialize(df, "replacement").write.mode("overwrite").parquet(path)
+    with temporary_stages(df.sparkSession):
+        materialize(df, "replacement").write.mode("overwrite").parquet(path)
 
 
 def write_replace_table(df: DataFrame, name: str) -> None:

@@ -105,3 +105,11 @@ def test_text_files_keep_line_numbers_across_splits(spark):
     want = {(name, i + 1): line for name, lines in contents.items() for i, line in enumerate(lines)}
     assert got == want
     assert shapes == {"big_1.txt": 3000, "small_1.txt": 2}
+
+
+def test_lines_stay_where_they_are_and_are_split_once(spark):
+    rows = ParsedExtracts(frame(spark)).rows
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    physical = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in physical and "hashpartitioning" not in physical
+    assert plan.count("regexp_extract_all") == 1

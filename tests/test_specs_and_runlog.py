@@ -1,6 +1,7 @@
 """Spec table handling, the run log and suites of checks over small catalogs built here."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from concord.plans import specs
 from concord.plans.runlog import RunLog, latest_state, merge_into_state, read_state, state_view
 from concord.plans.suite import reconcile_suite, resume_suite, check_one_spec
-from concord.session import new_workspace
+from concord.session import checkpoint_base, materialize, new_workspace, temporary_stages
 from concord.sources.tables import Catalog
 
 SPEC_ROWS = [
@@ -141,3 +142,34 @@ def test_latest_state_and_merge_agree_in_any_order(spark):
             merge_into_state(spark, path, spark.createDataFrame(batch, EVENT_SCHEMA))
         got = sorted(tuple(r) for r in state_view(read_state(spark, path)).collect())
         assert got == want
+
+
+def _staged(spark):
+    return set(Path(checkpoint_base(spark).removeprefix("file:")).glob("failing-rows-*"))
+
+
+def test_suite_leaves_no_staged_rows(spark, spec_frame, catalog):
+    before = _staged(spark)
+    reconcile_suite(catalog, RunLog(spark, new_workspace(spark, "runlog")), spec_frame, parallelism=3)
+    assert _staged(spark) == before
+
+
+def test_temporary_stages_delete_only_their_own_rows(spark):
+    before = _staged(spark)
+    kept = materialize(spark.range(3), "failing-rows")
+    with pytest.raises(ValueError), temporary_stages(spark):
+        assert materialize(spark.range(4), "failing-rows").count() == 4
+        raise ValueError("the block fails")
+    assert len(_staged(spark) - before) == 1 and kept.count() == 3
+
+
+def test_merge_rewrites_only_the_days_of_its_batch(spark):
+    from concord.plans.runlog import EVENT_SCHEMA
+    path = new_workspace(spark, "state") + "/state"
+    event = lambda day: (f"RRC202401{day:02}120000000000", 1, "t", 0, datetime(2024, 1, day, 12), "RUNNING", None, None, None, None)
+    files = lambda day: {f.name for f in Path(path.removeprefix("file:")).glob(f"day=RRC202401{day:02}/*.parquet")}
+    merge_into_state(spark, path, spark.createDataFrame([event(d) for d in (1, 2, 3)], EVENT_SCHEMA))
+    old = {d: files(d) for d in (1, 2, 3)}
+    merge_into_state(spark, path, spark.createDataFrame([event(2)], EVENT_SCHEMA))
+    assert all(old.values()) and files(1) == old[1] and files(3) == old[3] and files(2) != old[2]
+    assert read_state(spark, path).count() == 3
