@@ -66,23 +66,29 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+class _Hashes(dict):
+    """Hashes each word when it is first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
 class WordHashes:
     """64-bit hashes of lower-case words; each distinct word is hashed once until memory is emptied."""
 
     def __init__(self):
-        self.known: dict[bytes, int] = {}
+        self.known = _Hashes()
 
     def __call__(self, own: list[str], end: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words of the texts in a row, each text closed by ``end``, and their numbers."""
         if len(self.known) > WORDS_HELD:
-            self.known = {}
-        tokens, sizes, known = [], [], self.known
+            self.known = _Hashes()
+        tokens, sizes = [], []
         for text in own:
             words = lower_words(text.encode())
             if end is not None:
                 words.append(end)
             tokens += words
             sizes.append(len(words))
-        for word in set(tokens).difference(known):
-            known[word] = xxhash.xxh3_64_intdigest(word)
-        return np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens)), np.array(sizes, np.int64)
+        return np.fromiter(map(self.known.__getitem__, tokens), np.uint64, len(tokens)), np.array(sizes, np.int64)

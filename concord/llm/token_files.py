@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ PIECES_HELD = 400_000
 
 # A space between two other white-space characters, or after one at the end of the text: there
 # the tokenizer groups white space, so that a cut before the space would change the ids.
-GROUPED_SPACE = re.compile(r"\s \s|\s \Z")
+GROUPED_SPACE = re.compile(r" (?<=\s )(?=\s|\Z)")
 FREE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -59,6 +60,14 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return wide.reshape(-1).view(">u4").astype(np.uint32)
 
 
+class _Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
 class PieceEncoder:
     """Byte-level BPE that encodes each distinct piece of text once.
 
@@ -73,16 +82,15 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.starts, self.lengths = {}, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known, self.starts, self.lengths = _Numbers(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     @staticmethod
     def pieces(text: str) -> list[str]:
-        if GROUPED_SPACE.search(text):
-            first, *rest = FREE_SPACE.split(text)
-        else:
-            first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
+        """The pieces without the space that leads them; the first, which has none, is marked by one."""
+        found = FREE_SPACE.split(text) if GROUPED_SPACE.search(text) else text.split(" ")
+        found[0] = " " + found[0]
+        return found
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
@@ -93,16 +101,15 @@ class PieceEncoder:
             own = self.pieces(text)
             pieces += own
             sizes.append(len(own))
-        known = self.known
-        new = [x for x in dict.fromkeys(pieces) if x not in known]
-        if new:
+        before = len(self.known)
+        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        if len(self.known) > before:
+            new = [x[1:] if x.startswith(" ") else " " + x for x in islice(self.known, before, None)]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            known.update(zip(new, range(len(known), len(known) + len(new))))
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, *[np.array(x, np.uint32) for x in found]])
-        at = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
         lengths = self.lengths[at]
         ends = np.cumsum(lengths)
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends + lengths, lengths)]
