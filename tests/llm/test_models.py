@@ -58,6 +58,13 @@ def test_base_scores_are_exact(spark):
     assert fit_and_score(empty(spark), F.lit(True)).count() == 0
 
 
+def test_pairs_seen_once_count(spark):
+    rows = [(i, prose(1, 60)) for i in range(6)] + [(6, "amber birch"), (7, "cedar dune"), (10, "amber birch"), (11, "amber dune")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    score = {r.id: r.score for r in fit_and_score(docs, F.col("doc_id") < 10).collect()}
+    assert score[10] > score[11] + 0.1
+
+
 def test_languages_of_unseen_texts(spark):
     german = "der fluss trägt alte steine von den hügeln herab und lässt sie an seinen ufern liegen".split()
     rows = [(i, prose(i, 40) if i % 2 else " ".join(german[(i * 3 + k * (i % 7 + 1)) % len(german)] for k in range(40)),
