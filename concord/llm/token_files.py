@@ -3,7 +3,7 @@
 The store is a folder of Parquet files, so Spark's commit protocol guards it against lost
 executors and it can live wherever Spark writes.  One row is one block of whole documents:
 
-* ``shard``: number of the range of documents that the block belongs to; shards are in id order
+* ``shard``: number of the range of documents that the block belongs to; shards are in the order of writing
 * ``block``: number of the block within its shard
 * ``bits``: width of one id, the least that the vocabulary needs
 * ``first``: ids of the shard before this block
@@ -157,11 +157,12 @@ def _write_blocks(definition, bits: int, end_id: int, id_type: pa.DataType):
 
 
 def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id",
-                       text_col: str = "text", end_id: int = 0) -> None:
-    """Encode every whole text and write the ids to ``path``, in ascending order of ``id_col``.
+                       text_col: str = "text", end_id: int = 0, order_col: str | None = None) -> None:
+    """Encode every whole text and write the ids to ``path``, in ascending order of ``order_col``.
 
-    ``end_id`` closes each document.  Null and empty texts hold only that id.  Documents with equal
-    ids keep a place each, side by side; null ids come first.  Other columns are not read.  The
+    Without ``order_col`` the order is that of ``id_col``.  ``end_id`` closes each document.  Null and
+    empty texts hold only that id.  Documents with equal places in the order keep a place each, side by
+    side; nulls come first.  Other columns are not read.  The
     tokenizer must be a byte-level BPE, as ``tokenizers`` stores it; the driver reads its file and
     sends it to the workers.
     """
@@ -170,9 +171,10 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, id_col:
         definition = f.read()
     from tokenizers import Tokenizer
     bits = max(1, (Tokenizer.from_str(definition).get_vocab_size() - 1).bit_length())
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                         F.col(order_col or id_col).alias("order"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = source.repartitionByRange(parts, "id").sortWithinPartitions("id")
+    ranged = source.repartitionByRange(parts, "order").sortWithinPartitions("order").select("id", "text")
     from pyspark.sql.pandas.types import to_arrow_type
     kind = source.schema["id"].dataType
     map_batches(

@@ -2,7 +2,7 @@
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame; ``run`` writes each result to the
 shared folder and hands what it reads back to the next stage.  All stages but the last return
-documents with their own columns.
+documents with their own columns; mixing adds ``training_place``, by which the token files are sorted.
 """
 
 from __future__ import annotations
@@ -44,14 +44,16 @@ def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in the order of training."""
-    return training_order(plan_mix(docs, keep=docs.columns)).select("kept.*")
+    """Documents as often as the mix takes them, in the order of training (``training_place``)."""
+    return training_order(plan_mix(docs, keep=docs.columns)).select(
+        "kept.*", F.struct("position", "id", "copy").alias("training_place"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bit-packed token ids of all documents, and where each document lies in them."""
+    """Bit-packed token ids of all documents in training order, and where each document lies in them."""
     path = new_workspace(spark, "training-tokens")
-    write_token_blocks(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    write_token_blocks(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                       order_col="training_place")
     return read_document_index(spark, path).withColumnRenamed("id", "doc_id").withColumn("path", F.lit(path))
 
 
