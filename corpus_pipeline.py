@@ -20,27 +20,40 @@ from concord.llm.token_files import read_document_index, write_token_blocks
 from concord.session import materialize, new_workspace
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``, with all their columns."""
-    return docs.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of id and text, which is never null.
+
+    Ids may be null or stand for several texts; rows with the same key are copies of each other.
+    """
+    return docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
+def _kept(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose key is an ``id`` of ``found``, with all their columns."""
+    return keyed.join(found.select(F.col("id").alias("row_key")).distinct(), "row_key", "left_semi")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, learnt from ``labels``, does not reject."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return _kept(docs, score_quality(docs, labels, F.lit(True)).filter("score >= 0.5"))
+    keyed = _keyed(docs)
+    labels = (spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+              .join(keyed.select("doc_id", "row_key"), "doc_id"))
+    scored = score_quality(keyed, labels, F.lit(True), id_col="row_key")
+    return _kept(keyed, scored.filter("score >= 0.5")).drop("row_key")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    first = _kept(docs, near_duplicates(docs).filter("id = component"))
-    return first.dropDuplicates(["doc_id"])
+    """The document with the smallest id, null before all others, of every group of near duplicates."""
+    keyed = _keyed(docs)
+    first = _kept(keyed, near_duplicates(keyed, id_col="row_key").filter("id = component"))
+    return first.dropDuplicates(["row_key"]).drop("row_key")
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of ``benchmark``."""
-    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _kept(docs, find_passages(docs, benchmark).filter(F.size("items") == 0))
+    benchmark, keyed = spark.read.parquet(f"{data_dir}/benchmark.parquet"), _keyed(docs)
+    clean = find_passages(keyed, benchmark, id_col="row_key").filter(F.size("items") == 0)
+    return _kept(keyed, clean).drop("row_key")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
