@@ -7,6 +7,9 @@ where an anchor has several, their strings are lined up at the anchor and sorted
 the last column to the first, one byte of every string is put before what is sorted already, and the
 order and the common prefixes of neighbours are brought up to date.  A prefix of the wanted length
 between neighbours is a passage that stands twice.
+
+An anchor that very many texts hold in different surroundings is not sorted in one task.  There, the
+strings are told apart by hashes, counted for each place before the anchor.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from concord.session import materialize
 
 CHUNK = 1 << 22  # positions of a very long text that are looked at together
 STRINGS = 20_000  # surroundings that are sorted together, if no anchor has more
+SORTED_KINDS = 2_000  # different surroundings of one anchor that one task sorts
 OUTSIDE = 0xFF  # no UTF-8 text holds this byte
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -112,7 +116,10 @@ def _find_anchors(length: int):
 
 
 def _cut_out(length: int):
-    """The surroundings of the wanted anchors, with bytes outside the text filled up."""
+    """The surroundings of the wanted anchors, with bytes outside the text filled up.
+
+    Strings of ``length`` bytes start in the columns from ``first`` to ``last``.
+    """
     left = length - length // 2
 
     def cut(batches):
@@ -121,12 +128,14 @@ def _cut_out(length: int):
             for text, wanted in zip(text_bytes(batch.column("text")), batch.column("wanted").to_pylist()):
                 for w in wanted:
                     start, part = _around(text, w["place"], length)
-                    part = bytes([OUTSIDE]) * (left - w["place"] + start) + part
-                    rows.append((w["anchor"], w["around"], part.ljust(left + length, bytes([OUTSIDE]))))
-            kinds = (pa.int64(), pa.int64(), pa.binary())
-            columns = zip(*rows) if rows else ((), (), ())
+                    before = left - w["place"] + start
+                    part = bytes([OUTSIDE]) * before + part
+                    rows.append((w["anchor"], w["around"], before, len(part) - length,
+                                 part.ljust(left + length, bytes([OUTSIDE]))))
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            columns = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)],
-                                             names=["anchor", "around", "string"])
+                                             names=["anchor", "around", "first", "last", "string"])
     return cut
 
 
@@ -161,6 +170,31 @@ def _compare(length: int):
     return compare
 
 
+def _count_strings(around: DataFrame, length: int) -> DataFrame:
+    """What ``_compare`` finds, by counting the strings of each column instead of sorting them.
+
+    All strings of a column hold its half's core: the anchor and half of what may stand on one side
+    of it.  Surroundings whose core stands nowhere else are left out before strings are counted.
+    """
+    left, middle = length - length // 2, (length - length // 2) // 2
+    part = lambda start, size: F.xxhash64(F.substring("string", start + 1, size))
+    halves = F.array(*[F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"), core.alias("core")) for low, high, core in (
+        (0, middle, part(F.lit(middle), F.lit(length - middle))),
+        (middle + 1, left, part(F.lit(left), F.lit(middle + 1 + length - left))))])
+    cores = around.select("*", F.explode(halves).alias("half")).select("*", "half.low", "half.core")
+    shared = cores.groupBy("anchor", "low", "core").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    columns = F.sequence(F.greatest("first", "half.low"), F.least("last", "half.high"))
+    strings = materialize(
+        cores.join(shared, ["anchor", "low", "core"])
+        .filter(F.greatest("first", "half.low") <= F.least("last", "half.high"))
+        .select("anchor", "around", "string", F.explode(columns).alias("column"))
+        .select("anchor", "around", "column", part(F.col("column"), F.lit(length)).alias("hash")), "strings")
+    twice = strings.groupBy("anchor", "column", "hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    # All of them hold the anchor, so that together they cover one run.
+    run = F.struct((F.min("column") - left).cast("long").alias("start"), (F.max("column") - left + length).cast("long").alias("end"))
+    return strings.join(twice, ["anchor", "column", "hash"]).groupBy("anchor", "around").agg(F.array(run).alias("runs"))
+
+
 def _remove(batches):
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
@@ -202,13 +236,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     several = folded.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).filter("all > 1")
     folded = materialize(folded.join(several, "anchor").select("anchor", "around", "n", "one", "kinds"), "folded")
 
-    wanted = (folded.filter("kinds > 1").groupBy("one.key").agg(
-        F.collect_list(F.struct("anchor", "around", "one.place")).alias("wanted")))
-    strings = map_batches(source.join(wanted, "key").dropDuplicates(["key"]).select("text", "wanted"), _cut_out(length),
-                          "anchor bigint, around bigint, string binary")
+    def surroundings(which: str) -> DataFrame:
+        wanted = folded.filter(which).groupBy("one.key").agg(
+            F.collect_list(F.struct("anchor", "around", "one.place")).alias("wanted"))
+        return map_batches(source.join(wanted, "key").dropDuplicates(["key"]).select("text", "wanted"), _cut_out(length),
+                           "anchor bigint, around bigint, first int, last int, string binary")
+
     runs = "array<struct<start:bigint,end:bigint>>"
-    compared = materialize(map_batches(strings.repartition("anchor").sortWithinPartitions("anchor"), _compare(length),
+    few = surroundings(f"kinds between 2 and {SORTED_KINDS}").select("anchor", "around", "string")
+    compared = materialize(map_batches(few.repartition("anchor").sortWithinPartitions("anchor"), _compare(length),
                                        f"anchor bigint, around bigint, runs {runs}"), "compared")
+    many = f"kinds > {max(1, SORTED_KINDS)}"
+    if not folded.filter(many).isEmpty():
+        counted = _count_strings(materialize(surroundings(many), "surroundings"), length)
+        compared = compared.unionByName(materialize(counted, "counted"))
 
     # Surroundings that stand twice repeat as a whole; the text's own ends cut them below.
     whole = F.array(F.struct(F.lit(-(length - length // 2)).cast("long").alias("start"), F.lit(length).cast("long").alias("end")))

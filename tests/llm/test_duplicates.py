@@ -2,6 +2,7 @@ import re
 
 from odd_rows import documents, empty, prose
 
+from concord.llm import repeated_passages
 from concord.llm.components import connected_components
 from concord.llm.decontamination import find_passages
 from concord.llm.near_duplicates import near_duplicates
@@ -64,7 +65,7 @@ def test_passages_equal_a_search_for_every_window(spark):
     assert find_passages(docs, spark.createDataFrame([], "item_id int, text string")).filter("size(items) > 0").count() == 0
 
 
-def test_repeats_equal_a_search_for_every_string(spark):
+def test_repeats_equal_a_search_for_every_string(spark, monkeypatch):
     length, texts = 40, {}
     docs = documents(spark)
     for r in docs.collect():
@@ -84,3 +85,6 @@ def test_repeats_equal_a_search_for_every_string(spark):
             want.append((i, bytes(b for k, b in enumerate(text) if k not in gone)))
     assert sorted((r.id, bytes(r.kept)) for r in remove_repeats(docs, length=length).collect()) == sorted(want)
     assert remove_repeats(empty(spark)).count() == 0
+    # Anchors with more surroundings than one task may sort lose the same.
+    monkeypatch.setattr(repeated_passages, "SORTED_KINDS", 1)
+    assert sorted((r.id, bytes(r.kept)) for r in remove_repeats(docs, length=length).collect()) == sorted(want)
