@@ -13,10 +13,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concord.llm.texts import map_batches, text_runs, texts
+from concord.session import materialize
 
 ORDER = 4
 START, END = "\x02", "\x03"
@@ -200,21 +201,36 @@ def _count_words(batches):
                                           pa.array(n, pa.int64())], names=["language", "word", "n"])
 
 
+def _sample_ends(rows: DataFrame, n: int) -> DataFrame:
+    """``first`` and ``last`` hash of the sample of each language: its ``n`` rows of least hash, or a tenth more.
+
+    Rows are counted in slices of the hashes, each a tenth as wide as all before it, so that a common
+    language is never ranked in one task.
+    """
+    share = F.greatest(F.col("order") / F.lit(2.0 ** 64) + 0.5, F.lit(2.0 ** -60))
+    slices = rows.groupBy("language", F.floor(F.log2(share) * 8).alias("slice")).agg(
+        F.count("*").alias("n"), F.min("order").alias("first"), F.max("order").alias("last"))
+    before = F.sum("n").over(Window.partitionBy("language").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
+    return (slices.withColumn("before", F.coalesce(before, F.lit(0))).filter(F.col("before") < n)
+            .groupBy("language").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+
+
 def fit_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-                  language_col: str = "lang", max_labelled_rows: int = 4000,
+                  language_col: str = "lang", rows_per_language: int = 4000,
                   accepted_share: float = 0.999) -> LanguageModels:
-    """Models of all languages in at most ``max_labelled_rows`` rows, picked by a hash of the id.
+    """Models of all languages, each learnt from about ``rows_per_language`` rows, picked by a hash.
 
     Workers count the words of three quarters of these rows; the driver builds the models from the
-    counts.  The other rows set how many bits a letter may cost: ``accepted_share`` of them pass.
-    Rows without text or language, and those where ``learn_from`` does not hold, are not used.
+    counts.  The other rows set how many bits a letter may cost: ``accepted_share`` of them pass.  A
+    language with a single row is learnt from it.  Rows without text or language, and those where
+    ``learn_from`` does not hold, are not used.
     """
     rows = (docs.filter(learn_from & F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
-            .select(F.col(id_col).alias("id"), F.col(language_col).cast("string").alias("language"),
-                    F.col(text_col).alias("text"), F.xxhash64(id_col).alias("order")))
-    last = rows.select("order").orderBy("order").limit(max_labelled_rows).agg(F.max("order")).first()[0]
-    picked = rows.filter(F.col("order") <= F.lit(last))
-    check = F.pmod("order", F.lit(4)) == 3
+            .select(F.col(language_col).cast("string").alias("language"), F.col(text_col).alias("text"),
+                    F.xxhash64(id_col, text_col).alias("order")))
+    ends = materialize(_sample_ends(rows, rows_per_language), "languages")
+    picked = rows.join(F.broadcast(ends), "language").filter("order <= last")
+    check = (F.pmod("order", F.lit(4)) == 3) & (F.col("order") > F.col("first"))
     counted = map_batches(picked.filter(~check).select("language", "text"), _count_words,
                           "language string, word string, n bigint").groupBy("language", "word").agg(F.sum("n").alias("n"))
     words: dict[str, Counter] = defaultdict(Counter)
@@ -222,7 +238,7 @@ def fit_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", t
         words[language][word] = n
     models = LanguageModels(words)
     if models.languages:
-        held = picked.filter(check).select("id", "language", "text").limit(max_labelled_rows).toPandas()
+        held = picked.filter(check).select("language", "text").toPandas()
         bits, letters = _Scorer(models).entropy(list(held["text"]))
         for k, language in enumerate(models.languages):
             own = bits[(held["language"] == language).to_numpy() & (letters > 0), k]

@@ -76,3 +76,10 @@ def test_languages_of_unseen_texts(spark):
     odd = {r.id: r.language for r in identify_language(documents(spark), models).collect()}
     assert [odd[i] for i in (4, 5, 6, 11)] == ["und"] * 4 and odd[1] == "en"
     assert identify_language(docs, fit_languages(docs.limit(0), F.lit(True))).filter("language = 'und'").count() == 80
+
+
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, prose(i, 20), "en") for i in range(300)] + [(i, "szél fúj a hegyek között", "hu") for i in (300, 301)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    for learnt in ("doc_id < 301", "doc_id <> 300"):
+        assert fit_languages(docs, F.expr(learnt), rows_per_language=4).languages == ["en", "hu"]
