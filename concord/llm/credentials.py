@@ -37,6 +37,8 @@ CANDIDATES = {
     "random": re.compile(r"[A-Za-z0-9+/_-]{24,}"),
 }
 KINDS = ["assign", "access", "hex", *CANDIDATES]
+UNMISTAKABLE = [KINDS.index("key"), KINDS.index("issued")]
+MANY_FILES = 10
 
 _SPAN = "struct<start:bigint,kind:int,end:bigint,value:binary>"
 
@@ -101,12 +103,12 @@ def _scan(batches):
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  repo_col: str = "doc_id", owner_col: str = "source",
-                 max_owners: int = 1) -> DataFrame:
+                 max_owners: int = 1, max_repos: int = 1) -> DataFrame:
     """Every secret of every document, one row per document.
 
-    Returns ``id``, ``telling`` (spans that are always reported), ``live`` (candidates whose value
-    at most ``max_owners`` owners hold), ``n_shared`` (candidates left out because more owners
-    hold them), ``max_repos`` (repositories that hold the document's most copied value) and
+    Returns ``id``, ``telling`` (spans that are always reported), ``live`` (private keys, issued tokens,
+    and candidates whose value at most ``max_owners`` owners or at most ``max_repos`` repositories
+    hold), ``n_shared`` (candidates left out because more owners and more repositories hold them), ``max_repos`` (repositories that hold the document's most copied value) and
     ``telling_sha256``.  A span has start, kind (an index into ``KINDS``), end and a hash of the
     value; offsets are code points, the end is exclusive.
 
@@ -128,11 +130,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .select("row", "repo", "owner", F.col("s.value").alias("value"), F.col("s").alias("span")))
     owners = (held.groupBy("value", "owner").agg(F.count_distinct("repo").alias("repos"))
               .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repos").alias("repos")))
+    candidate, kind = F.col("span.kind") >= 3, F.col("span.kind")
+    shared = ~kind.isin(UNMISTAKABLE) & (F.col("owners") > max_owners) & (F.col("repos") > max_repos)
     judged = (held.join(owners, "value").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.when(
-            (F.col("span.kind") >= 3) & (F.col("owners") <= max_owners), F.col("span")))).alias("live"),
-        F.count_if((F.col("span.kind") >= 3) & (F.col("owners") > max_owners)).alias("n_shared"),
-        F.max("repos").alias("max_repos")))
+        F.array_sort(F.collect_list(F.when(candidate & ~shared, F.col("span")))).alias("live"),
+        F.count_if(candidate & shared).alias("n_shared"), F.max("repos").alias("max_repos")))
     return (scanned.join(judged, "row", "left")
             .select("id", "telling", F.coalesce("live", F.array().cast(f"array<{_SPAN}>")).alias("live"),
                     F.coalesce("n_shared", F.lit(0)).alias("n_shared"),
@@ -142,9 +144,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def secret_report(spark, data_dir: str) -> DataFrame:
     """Secrets of ``documents``: counts per telling kind and all spans as text.
 
-    A document stands for one repository file and its source for the owner.
+    A document stands for one repository file and its source for the owner.  What more than
+    ``MANY_FILES`` documents of several sources hold is taken for a copied example.
     """
-    found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"), max_repos=MANY_FILES)
     of_kind = lambda k: F.size(F.filter("telling", lambda s: s["kind"] == k)).cast("long")
     names = F.array(*[F.lit(k) for k in KINDS])
     text = F.transform(F.array_sort(F.concat("telling", "live")), lambda s: F.concat_ws(
