@@ -14,6 +14,9 @@ nothing unless ``nulls_equal``.
 * ``sorted_summary`` aligns rows by their position after sorting each file, for files without
   a key; positions come from ``row_position`` (no single-partition window).
 
+A file whose partner is missing is read by its own columns.  All its rows fail, and so does its pair
+even if the file has no rows.
+
 Small per-file and per-pair tables (headers, column types, failing key groups) are derived
 from the data, so they are joined without a counting pass: adaptive execution broadcasts them
 when their measured shuffle size is small.
@@ -81,8 +84,9 @@ class ExtractPairs:
                                       file_side(F.col("file_name")).alias("side"))
         h1 = heads.filter(F.col("side") == "1").select("file_pair", F.col("header").alias("h1"))
         h2 = heads.filter(F.col("side") == "2").select("file_pair", F.col("header").alias("h2"))
-        self.pairs = h1.join(h2, "file_pair").select(
-            "file_pair", F.array_sort(F.array_intersect("h1", "h2")).alias("common"))
+        self.pairs = h1.join(h2, "file_pair", "full").select(
+            "file_pair", F.array_sort(F.array_intersect(F.coalesce("h1", "h2"), F.coalesce("h2", "h1"))).alias("common"),
+            (F.col("h1").isNotNull() & F.col("h2").isNotNull()).alias("complete"))
         rows = (parsed.rows.withColumn("file_pair", file_pair(F.col("file_name")))
                 .withColumn("side", file_side(F.col("file_name")).cast("int"))
                 .join(self.pairs, "file_pair"))
@@ -101,8 +105,8 @@ class ExtractPairs:
         self.rows = wide.join(numeric, "file_name")
 
     def common_columns(self) -> DataFrame:
-        """(file_pair, ordinal, column_name) in code-point order."""
-        return self.pairs.select("file_pair", F.posexplode("common").alias("pos", "column_name")).select(
+        """(file_pair, ordinal, column_name) in code-point order, for pairs with both files."""
+        return self.pairs.filter("complete").select("file_pair", F.posexplode("common").alias("pos", "column_name")).select(
             "file_pair", (F.col("pos") + 1).cast("int").alias("ordinal"), "column_name")
 
     @staticmethod
@@ -231,7 +235,7 @@ class ExtractPairs:
         keys = [keys] if isinstance(keys, (str, int)) else list(keys)
         ordinals = [k for k in keys if isinstance(k, int)]
         if ordinals:
-            smallest = self.pairs.agg(F.min(F.size("common"))).first()[0] or 0
+            smallest = self.pairs.filter("complete").agg(F.min(F.size("common"))).first()[0] or 0
             bad = [k for k in ordinals if k < 1 or k > smallest]
             if bad:
                 raise ValueError(f"key ordinals {bad} are outside the common columns (1..{smallest})")
@@ -295,14 +299,14 @@ class ExtractPairs:
                         .groupBy("file_pair").agg(F.array_join(F.array_sort(F.collect_list("name")), ", ")
                                                   .alias("mismatched_columns")))
         n_keys = 1 if isinstance(key, (str, int)) else len(key)
-        out = (self.pairs.filter(F.forall(kpos, lambda p: p > 0))
+        out = (self.pairs.filter(F.forall(kpos, lambda p: p > 0) | ~F.col("complete"))
                .join(counts, "file_pair", "left").join(failing_cols, "file_pair", "left"))
         return out.select(
             "file_pair", F.coalesce("compared_rows", F.lit(0)).cast("long").alias("compared_rows"),
             (F.size("common") - n_keys).cast("int").alias("compared_columns"),
             F.coalesce("mismatch_count", F.lit(0)).cast("long").alias("mismatch_count"),
             F.coalesce("mismatched_columns", F.lit("")).alias("mismatched_columns"),
-            F.when(F.coalesce("mismatch_count", F.lit(0)) == 0, "PASS").otherwise("FAIL").alias("test_result"))
+            F.when(F.col("complete") & (F.coalesce("mismatch_count", F.lit(0)) == 0), "PASS").otherwise("FAIL").alias("test_result"))
 
     def column_names(self) -> list[str]:
         """Every column name common to some pair, in code-point order (schema-sized)."""
@@ -399,5 +403,5 @@ def _summarise(checked: DataFrame, pairs: DataFrame, n_columns: Column) -> DataF
         n_columns.cast("int").alias("compared_columns"),
         F.coalesce("mismatch_count", F.lit(0)).cast("long").alias("mismatch_count"),
         F.coalesce("mismatched_columns", F.lit("")).alias("mismatched_columns"),
-        F.when(F.coalesce("mismatch_count", F.lit(0)) == 0, "PASS").otherwise("FAIL").alias("test_result"))
+        F.when(F.col("complete") & (F.coalesce("mismatch_count", F.lit(0)) == 0), "PASS").otherwise("FAIL").alias("test_result"))
 

@@ -117,6 +117,18 @@ def test_positions_are_a_sorted_numbering(spark):
     assert keys == sorted(keys)
 
 
+def test_a_file_without_its_partner_fails(spark):
+    files = {"a_1.txt": Q_1, "b_2.txt": Q_2, "c_1.txt": Q_1[:1], "q_1.txt": Q_1, "q_2.txt": Q_1}
+    lone = ExtractPairs(ParsedExtracts(lines_frame(spark, files)))
+    want = [("a", 2, 2, "FAIL"), ("b", 2, 2, "FAIL"), ("c", 0, 0, "FAIL")]
+    for summary in (lone.keyed_summary(), lone.sorted_summary()):
+        found = [(r.file_pair, r.compared_rows, r.mismatch_count, r.test_result) for r in summary.orderBy("file_pair").collect()]
+        assert found[:3] == want and found[3][0] == "q"
+    places = [(r.file_name, r.position) for r in lone.positions().orderBy("file_name", "position").collect()]
+    assert places == [(f, i) for f in ("a_1.txt", "b_2.txt", "q_1.txt", "q_2.txt") for i in (0, 1)]
+    assert {r.file_pair for r in lone.common_columns().collect()} == {"q"}
+
+
 def test_common_columns_in_code_point_order(pairs):
     got = [(r["file_pair"], r["ordinal"], r["column_name"]) for r in pairs.common_columns().collect()]
     assert [c for p, _, c in sorted(got) if p == "p"] == ["Order ID", "Region", "Remarks", "Unit Price"]
