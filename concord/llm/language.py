@@ -239,7 +239,10 @@ def fit_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", t
     models = LanguageModels(words)
     if models.languages:
         held = picked.filter(check).select("language", "text").toPandas()
-        bits, letters = _Scorer(models).entropy(list(held["text"]))
+        # A few texts at a time, as the letters of all their new words are held together.
+        scorer, own = _Scorer(models), list(held["text"])
+        found = [scorer.entropy(own[i:i + 100]) for i in range(0, max(1, len(own)), 100)]
+        bits, letters = (np.concatenate(x) for x in zip(*found))
         for k, language in enumerate(models.languages):
             own = bits[(held["language"] == language).to_numpy() & (letters > 0), k]
             if len(own):
