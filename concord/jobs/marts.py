@@ -9,6 +9,7 @@ from concord.plans.runlog import RunLog
 from concord.plans.suite import CheckPlan, run_logged_check
 from concord.session import new_workspace
 from concord.sources.sinks import TableExistsError, write_create, write_replace
+from concord.sources.versions import read_table
 
 SOURCE_TABLES = {
     "orders": "nw_orders", "shippers": "nw_shippers", "customers": "nw_customers",
@@ -90,8 +91,8 @@ def load_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = new_workspace(spark, "warehouse")
     outcomes = load_marts_into(spark, sources(spark, data_dir), warehouse)
-    spark.read.parquet(mart_path(warehouse, "dim_demography")).count()
-    rows = [(t, m, spark.read.parquet(mart_path(warehouse, t)).count()) for t, m, _ in outcomes]
+    read_table(spark, mart_path(warehouse, "dim_demography")).count()
+    rows = [(t, m, read_table(spark, mart_path(warehouse, t)).count()) for t, m, _ in outcomes]
     return spark.createDataFrame(rows, "table_name string, mode string, row_count bigint")
 
 
@@ -113,7 +114,7 @@ def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for table, _ in LOAD_PLAN:
         expected = marts.BUILDERS[table](src).count()
-        loaded = spark.read.parquet(mart_path(warehouse, table)).count()
+        loaded = read_table(spark, mart_path(warehouse, table)).count()
         rows.append((table, expected, loaded, expected == loaded))
     return spark.createDataFrame(
         rows, "table_name string, source_rows bigint, target_rows bigint, counts_equal boolean")
@@ -132,7 +133,7 @@ def reconcile_loaded_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
         def plan(table=table, keys=keys):
             return CheckPlan(lambda: marts.BUILDERS[table](src),
-                             lambda: spark.read.parquet(mart_path(warehouse, table)), keys,
+                             lambda: read_table(spark, mart_path(warehouse, table)), keys,
                              f"source: build of {table}; target: warehouse.{table}; keys: {','.join(keys)}")
 
         o = run_logged_check(log, table, plan)

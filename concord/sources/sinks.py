@@ -7,20 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from concord.session import materialize, temporary_stages
-
-
-class TableExistsError(RuntimeError):
-    """A create-only write found the table already there."""
+from concord.sources.versions import TableExistsError, VersionedTable
 
 
 def write_replace(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the table at ``path``, replacing any table there.
+    """Write ``df`` as the table at ``path``, replacing any table there at once when all rows are written.
 
-    The rows are computed and written aside first: if that fails, the old table is untouched.
+    Read it with ``concord.sources.versions.read_table``.
     """
-    with temporary_stages(df.sparkSession):
-        materialize(df, "replacement").write.mode("overwrite").parquet(path)
+    VersionedTable(df.sparkSession, path).replace(df)
 
 
 def write_replace_table(df: DataFrame, name: str) -> None:
@@ -50,12 +45,7 @@ def write_create_jdbc(df: DataFrame, url: str, table: str, properties: dict | No
 
 def write_create(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new table at ``path``; fail (writing nothing) if one exists."""
-    try:
-        df.write.mode("errorifexists").parquet(path)
-    except AnalysisException as exc:
-        if "already exists" in str(exc) or "PATH_ALREADY_EXISTS" in str(exc):
-            raise TableExistsError(f"table at {path} already exists") from exc
-        raise
+    VersionedTable(df.sparkSession, path).create(df)
 
 
 # Options under which every value survives a write and a read: outer blanks are kept, a null

@@ -167,9 +167,25 @@ def test_merge_rewrites_only_the_days_of_its_batch(spark):
     from concord.plans.runlog import EVENT_SCHEMA
     path = new_workspace(spark, "state") + "/state"
     event = lambda day: (f"RRC202401{day:02}120000000000", 1, "t", 0, datetime(2024, 1, day, 12), "RUNNING", None, None, None, None)
-    files = lambda day: {f.name for f in Path(path.removeprefix("file:")).glob(f"day=RRC202401{day:02}/*.parquet")}
+    files = lambda day: {f.name for f in Path(path.removeprefix("file:")).glob(f"_rows/*/parts/_part=RRC202401{day:02}/*.parquet")}
     merge_into_state(spark, path, spark.createDataFrame([event(d) for d in (1, 2, 3)], EVENT_SCHEMA))
     old = {d: files(d) for d in (1, 2, 3)}
     merge_into_state(spark, path, spark.createDataFrame([event(2)], EVENT_SCHEMA))
     assert all(old.values()) and files(1) == old[1] and files(3) == old[3] and files(2) != old[2]
     assert read_state(spark, path).count() == 3
+
+
+def test_merge_that_breaks_off_loses_no_run(spark):
+    from pyspark.sql import functions as F
+
+    from concord.plans.runlog import EVENT_SCHEMA
+    path = new_workspace(spark, "state") + "/state"
+    event = lambda run, seq: (f"RRC20240101{run:012}", run, "t", seq, datetime(2024, 1, 1, 12), "RUNNING", None, None, None, None)
+    merge_into_state(spark, path, spark.createDataFrame([event(1, 0), event(2, 0)], EVENT_SCHEMA))
+    batch = spark.createDataFrame([event(k, 1) for k in range(3, 40)], EVENT_SCHEMA).repartition(8)
+    broken = batch.withColumn("log_path", F.when(F.col("table_id") == 20, F.raise_error(F.lit("lost"))).otherwise(F.lit("l")))
+    with pytest.raises(Exception, match="lost"):
+        merge_into_state(spark, path, broken)
+    assert {r.table_id for r in read_state(spark, path).collect()} == {1, 2}
+    merge_into_state(spark, path, batch)
+    assert read_state(spark, path).count() == 39
