@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from concord.plans import marts
+from concord.plans.refresh import refresh_fact_invoice
 from concord.plans.runlog import RunLog
 from concord.plans.suite import CheckPlan, run_logged_check
 from concord.session import new_workspace
 from concord.sources.sinks import TableExistsError, write_create, write_replace
-from concord.sources.versions import read_table
+from concord.sources.versions import VersionedTable, read_table
 
 SOURCE_TABLES = {
     "orders": "nw_orders", "shippers": "nw_shippers", "customers": "nw_customers",
@@ -143,3 +144,16 @@ def reconcile_loaded_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, execution_status string, test_result string, mismatch_count bigint")
 
+
+def mart_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the marts, then count the fact rows whose key is missing from the mart they should join to."""
+    warehouse = new_workspace(spark, "warehouse")
+    load_marts_into(spark, sources(spark, data_dir), warehouse)
+    return marts.orphan_keys({m: read_table(spark, mart_path(warehouse, m)) for m, _ in LOAD_PLAN})
+
+
+def refresh_invoice_from(spark: SparkSession, data_dir: str, stale: DataFrame) -> DataFrame:
+    """Store ``stale`` as the invoice fact of a warehouse and refresh it from the current orders."""
+    table = VersionedTable(spark, mart_path(new_workspace(spark, "warehouse"), "fact_invoice"))
+    table.create(stale)
+    return refresh_fact_invoice(table, sources(spark, data_dir))

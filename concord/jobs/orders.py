@@ -14,9 +14,11 @@ from concord.functions.equality import canonical_pair
 from concord.operators.keys import key_profile_frame
 from concord.operators.sketches import approx_distinct, multiset_fingerprint, row_hash
 from concord.plans.reconcile import KeyedCheck
+from concord.plans.refresh import repaired_rows
 from concord.plans.runlog import RunLog
 from concord.plans.suite import CheckPlan, run_logged_check
 from concord.session import materialize, new_workspace
+from concord.sources.versions import VersionedTable
 
 ORDER_KEY = ["OrderID"]
 
@@ -236,3 +238,17 @@ def sampled_mismatch_rate(spark: SparkSession, data_dir: str, fraction: float =
     m, x = r.compared_rows, r.mismatch_count
     return spark.createDataFrame([(m, x, (x / m) if m else None)], schema)
 
+
+def repair_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the repaired warehouse copy of the orders, check the written table, and return its rows.
+
+    The repair is wrong if the check finds anything, so that fails the job.
+    """
+    source, target = read(spark, data_dir, "nw_orders"), read(spark, data_dir, "wh_orders")
+    own = [c for c in target.columns if c.startswith("etl_")]
+    table = VersionedTable(spark, new_workspace(spark, "warehouse") + "/wh_orders")
+    table.create(repaired_rows(source, target, ORDER_KEY, leave_out=own))
+    outcome = KeyedCheck(source, table.read().drop("repair"), ORDER_KEY, how="full").run()
+    if outcome.test_result != "PASS":
+        raise RuntimeError(f"the repaired orders still differ from the source: {outcome.summary_row()}")
+    return table.read()

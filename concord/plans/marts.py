@@ -11,6 +11,7 @@ broadcast join and never concentrates in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,13 @@ def _invoice_lookups(src: Sources) -> list[DataFrame]:
         src.products.select("ProductID", "ProductName")]
 
 
+def invoice_orders(src: Sources) -> DataFrame:
+    """The orders that the invoice fact takes lines of, with every column that it has from them."""
+    shippers, customers, employees, _ = _invoice_lookups(src)
+    orders = _invoice_orders(src, shippers, customers, employees)
+    return orders.select([c for c in FACT_INVOICE_COLUMNS if c in orders.columns])
+
+
 def _invoice_select(joined: DataFrame) -> DataFrame:
     price = extended_price(F.col("UnitPrice"), F.col("Quantity"), F.col("Discount"))
     return joined.select(*[
@@ -185,3 +193,30 @@ def duplicate_key_report(order_details: DataFrame, keys=("OrderID", "ProductID")
                  F.count_distinct(row).cast("long").alias("distinct_rows"))
             .filter(F.col("occurrences") > 1)
             .withColumn("conflicting", F.col("distinct_rows") > 1))
+
+
+# Which mart's rows should find their key in which other mart.
+MART_RELATIONS = [
+    ("fact_invoice", "dim_products", ["ProductID"]),
+    ("fact_order_details_extended", "dim_products", ["ProductID"]),
+    ("fact_invoice", "fact_order_details_extended", ["OrderID", "ProductID"]),
+    ("fact_order_details_extended", "fact_invoice", ["OrderID", "ProductID"]),
+]
+
+
+def orphan_keys(tables: dict[str, DataFrame], relations=MART_RELATIONS) -> DataFrame:
+    """For each relation the rows of its first table, and those whose key no row of the second table has.
+
+    Rows are counted by key before keys meet, so a key that a tenth of all rows share is one row there.
+    Keys with a null match nothing.  Relations without orphans are listed with zeros.
+    """
+    found = []
+    for name, other, keys in relations:
+        held = tables[name].groupBy(*keys).agg(F.count("*").alias("n"))
+        known = tables[other].select(*keys, F.lit(True).alias("known")).distinct()
+        orphan = F.col("known").isNull()
+        found.append(held.join(known, keys, "left").agg(
+            F.lit(name).alias("from_table"), F.lit(other).alias("to_table"), F.lit(",".join(keys)).alias("key_columns"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_keys")))
+    return reduce(DataFrame.unionByName, found)
