@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.plans.files import ExtractPairs
+from concord.plans.files import ExtractPairs, file_sets
+from concord.session import new_workspace
 from concord.sources.delimited import ParsedExtracts
+from concord.sources.sinks import export_report, read_csv_export
 
 KEY = "Order ID"
 
@@ -111,3 +113,21 @@ def diff_files_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column, and each two columns, would serve as the key of an extract pair."""
     return ExtractPairs(parsed(spark, data_dir)).key_candidates()
+
+
+def reconcile_file_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare all files without a Batch column with all others, by key and by position, and export what fails."""
+    files = parsed(spark, data_dir)
+    sets = ExtractPairs(file_sets(files, F.array_contains("header", "Batch")), sort_first=("Order Date", KEY))
+    keys, folder, rows = ["Order Date", KEY], new_workspace(spark, "file-sets"), []
+    for method, summary, report in (
+            ("keyed", lambda: sets.keyed_summary(keys), lambda: sets.failing_alignments(keys)),
+            ("sorted", sets.sorted_summary, lambda: _plain_names(sets.sorted_report()))):
+        found, exported = summary().first(), 0
+        if found and found.test_result == "FAIL":
+            failing = report()
+            exported = read_csv_export(spark, export_report(failing, f"{folder}/{method}"), failing.schema).count()
+        if found:
+            rows.append((method, *found[1:], exported))
+    return spark.createDataFrame(rows, "method string, compared_rows bigint, compared_columns int, mismatch_count bigint, "
+                                       "mismatched_columns string, test_result string, exported_rows bigint")

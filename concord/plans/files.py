@@ -24,6 +24,8 @@ when their measured shuffle size is small.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from concord.session import materialize
 from concord.sources.delimited import ParsedExtracts, lines_frame
 
 # A value that a delimited reader would take as a number (blanks around it allowed).
+_BLANKS = " \t\n\x0b\f\r"
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 SORT_FIRST = ("Country", "Region", "Order Date")
 SUMMARY_SCHEMA = ("file_pair string, compared_rows bigint, compared_columns int, "
@@ -39,19 +42,21 @@ SUMMARY_SCHEMA = ("file_pair string, compared_rows bigint, compared_columns int,
 
 
 def exact_number(text: Column) -> Column:
-    """One spelling for every number: ``+007.50`` is ``7.5``, ``1e3`` is ``1000``.
+    """One spelling for every number by its exact value: ``+007.50`` and ``75e-1`` are ``75e-1``, ``1000`` is ``1e3``.
 
-    All digits count, so that long ids stay apart.  With an exponent, up to 18 decimal places count;
-    a number too large for that is compared as a double.
+    That is the sign, the digits without outer zeros, and the power of ten of the last digit.  All of it is
+    text, so neither long ids nor very large or small numbers lose anything.
     """
-    t = F.regexp_replace(text, r"\s", "")
-    spelled = F.when(t.rlike("[eE]"), F.coalesce(
-        F.translate(F.format_number(t.try_cast("decimal(38,18)"), 18), ",", ""),
-        t.try_cast("double").cast("string"))).otherwise(t)
-    for pattern, by in ((r"^\+", ""), (r"^(-?)0+(?=\d)", "$1"), (r"^(-?)\.", "$10."),
-                        (r"^(-?\d+\.\d*?)0*\z", "$1"), (r"\.\z", ""), (r"^-0\z", "0")):
-        spelled = F.regexp_replace(spelled, pattern, by)
-    return spelled
+    spelled = F.upper(F.trim(text, F.lit(_BLANKS)))
+    number, power = F.substring_index(spelled, "E", 1), F.substring(spelled, F.instr(spelled, "E") + 1, F.length(spelled))
+    # A power of more digits than a number can count is kept as it is written.
+    power = F.when(F.instr(spelled, "E") == 0, F.lit(0)).otherwise(power.try_cast("decimal(38,0)"))
+    places = F.when(F.instr(number, ".") > 0, F.length(number) - F.instr(number, ".")).otherwise(F.lit(0))
+    digits = F.ltrim(F.translate(number, "+-.", ""), F.lit("0"))
+    core = F.rtrim(digits, F.lit("0"))
+    sign = F.when(F.startswith(number, F.lit("-")), "-").otherwise("")
+    return F.when(core == "", "0").otherwise(F.coalesce(
+        F.concat(sign, core, F.lit("e"), (power - places + F.length(digits) - F.length(core)).cast("string")), spelled))
 
 
 def file_pair(name: Column) -> Column:
@@ -71,13 +76,37 @@ def two_files(spark: SparkSession, first: str, second: str, sep: str = "|",
     return ExtractPairs(ParsedExtracts(one.unionByName(two), sep), sort_first)
 
 
+@dataclass
+class FileSets:
+    """Two sets of files, each as one file whose lines have the columns that all headers share."""
+
+    headers: DataFrame
+    rows: DataFrame
+
+
+def file_sets(parsed: ParsedExtracts, in_second: Column, name: str = "sets") -> FileSets:
+    """Put together the files of each side; ``in_second`` says of a file's ``file_name`` and ``header`` which.
+
+    Columns are matched by name, wherever a file has them; how a side is split into files has no effect.
+    """
+    files = parsed.headers.select("file_name", "header", F.concat(
+        F.lit(f"{name}_"), F.when(in_second, "2").otherwise("1"), F.lit(".txt")).alias("side_name"))
+    held = files.select("file_name", F.explode(F.array_distinct("header")).alias("c")).groupBy("c").agg(F.count("*").alias("n"))
+    total = files.count()
+    common = F.array(*[F.lit(r.c) for r in held.filter(F.col("n") == total).orderBy("c").collect()]).cast("array<string>")
+    rows = parsed.rows.join(files.select("file_name", "side_name"), "file_name").select("side_name", "line_no", F.transform(
+        common, lambda c: F.try_element_at("fields", F.array_position("header", c).cast("int"))).alias("fields")).select(
+        F.col("side_name").alias("file_name"), "line_no", common.alias("header"), "fields")
+    return FileSets(files.select(F.col("side_name").alias("file_name"), common.alias("header")).distinct(), rows)
+
+
 class ExtractPairs:
     """Typed, wide rows of both files of every extract pair.
 
     ``sort_first`` names the columns that lead the order of the positional comparison.
     """
 
-    def __init__(self, parsed: ParsedExtracts, sort_first: tuple[str, ...] = SORT_FIRST):
+    def __init__(self, parsed: ParsedExtracts | FileSets, sort_first: tuple[str, ...] = SORT_FIRST):
         self.sort_first = sort_first
         self.spark = parsed.headers.sparkSession
         heads = parsed.headers.select("file_name", "header", file_pair(F.col("file_name")).alias("file_pair"),
@@ -325,8 +354,8 @@ class ExtractPairs:
                 .select("file_pair", "side", "line_no", "rows_1", "rows_2",
                         *_value_columns(self.column_names(), "", "vals")))
 
-    def failing_alignments(self, key: str = "Order ID", nulls_equal: bool = False) -> DataFrame:
-        """Every failing aligned row: both line numbers, the key, and both sides' other values.
+    def failing_alignments(self, key="Order ID", nulls_equal: bool = False) -> DataFrame:
+        """Every failing aligned row: both line numbers, the key columns, and both sides' other values.
 
         Rows under a repeated key align in every combination, as in ``keyed_summary``; only keys that
         fail somewhere are joined.
@@ -340,12 +369,13 @@ class ExtractPairs:
         aligned = side(1).join(side(2), ["file_pair", "key"], "full")
         unequal = F.exists(F.arrays_zip("c1", "c2"), lambda x: ~(
             x["c1"].eqNullSafe(x["c2"]) if nulls_equal else F.coalesce(x["c1"] == x["c2"], F.lit(False))))
-        names = [n for n in self.column_names() if n != key]
+        keys = [key] if isinstance(key, str) else list(key)
+        names = [n for n in self.column_names() if n not in keys]
         of = lambda n, k: F.try_element_at(F.col(f"v{k}"), F.array_position(F.col(f"common{k}"), F.lit(n)).cast("int"))
         plain = lambda n: n.replace(" ", "_")
         return (aligned.filter(F.col("v1").isNull() | F.col("v2").isNull() | unequal)
                 .select("file_pair", "line_no_1", "line_no_2",
-                        F.when(F.col("v1").isNotNull(), of(key, 1)).otherwise(of(key, 2)).alias(plain(key)),
+                        *[F.when(F.col("v1").isNotNull(), of(k, 1)).otherwise(of(k, 2)).alias(plain(k)) for k in keys],
                         *[of(n, k).alias(f"{plain(n)}_{k}") for k in (1, 2) for n in names]))
 
     def sorted_report(self, ties: str = "columns", nulls_equal: bool = False) -> DataFrame:

@@ -5,8 +5,9 @@ import re
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from concord.plans.files import ExtractPairs, two_files
+from concord.plans.files import ExtractPairs, exact_number, file_sets, two_files
 from concord.sources.delimited import ParsedExtracts
 from concord.sources.sinks import export_report, read_csv_export
 
@@ -293,3 +294,32 @@ def test_sorted_summary_property(spark, one, two):
     pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"g_1.txt": a, "g_2.txt": b})))
     got = [tuple(r)[1:5] for r in pairs.sorted_summary().collect()]
     assert got == [brute_sorted(a, b)]
+
+
+def test_numbers_are_equal_by_exact_value(spark):
+    equal = [["1e25", "1" + "0" * 25, "+10.00E24"], ["7.5", " 007.50\t", "75e-1", ".75E+1"], ["0", "-0.0", "0e99", ".0", "000"],
+             ["-1e-19", "-.0000000000000000001"], ["1234567890123456789012e0", "1234567890123456789012"],
+             ["1234567890123456789013e0"], ["1e-19"], ["10"], ["1"], ["1e99999999999999999999", "10e99999999999999999998"]]
+    rows = [(k, v) for k, own in enumerate(equal) for v in own]
+    found = spark.createDataFrame(rows, "k int, v string").select("k", exact_number(F.col("v")).alias("n")).distinct().collect()
+    assert len(found) == len(equal) == len({r.n for r in found})
+
+
+def test_summaries_see_tiny_and_huge_numbers(spark):
+    a = ["Order ID|Country|Price", "1|X|0", "2|X|1e25", "3|X|5"]
+    b = ["Order ID|Country|Price", "1|X|1e-19", "2|X|10000000000000000000000000", "3|X|5.0"]
+    pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"n_1.txt": a, "n_2.txt": b})))
+    assert pairs.keyed_summary().first()["mismatch_count"] == 1 and pairs.sorted_summary().first()["mismatch_count"] == 1
+
+
+def test_file_sets_do_not_depend_on_their_files(spark):
+    # The lines of both sides, cut into files with other names, headers and column orders.
+    files = {"new.csv": ["Order ID|Region|Unit Price|Remarks", *SIDE_1[1:4]], "a.txt": SIDE_1[:1] + SIDE_1[4:],
+             "b_1.txt": SIDE_2[:5], "b_2.txt": ["Batch|Region|Remarks|Unit Price|Order ID"] + [
+                 "|".join([f[4], f[3], f[0], f[1], f[2]]) for f in (line.split("|") for line in SIDE_2[5:])]}
+    sets = ExtractPairs(file_sets(ParsedExtracts(lines_frame(spark, files)), F.array_contains("header", "Batch")), ("Region",))
+    whole = ExtractPairs(ParsedExtracts(lines_frame(spark, {"sets_1.txt": SIDE_1, "sets_2.txt": SIDE_2})), ("Region",))
+    assert sets.keyed_summary().collect() == whole.keyed_summary().collect()
+    assert sets.sorted_summary().collect() == whole.sorted_summary().collect()
+    both = ["Region", "Order ID"]
+    assert sets.failing_alignments(both).count() == sets.keyed_summary(both).first()["mismatch_count"] > 0
