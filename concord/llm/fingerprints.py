@@ -88,14 +88,16 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     both = documents.select("doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("is_edit"), F.col("text").alias("text")),
         F.struct(F.lit(True).alias("is_edit"), F.col("edited").alias("text")))).alias("v")).select("doc_id", "v.*")
-    signed = materialize(fingerprint_texts(both, ["doc_id", "is_edit"]).groupBy("doc_id").agg(
+    signed = fingerprint_texts(both, ["doc_id", "is_edit"]).groupBy("doc_id").agg(
         F.max(F.when(~F.col("is_edit"), F.col("fingerprint"))).alias("fingerprint"),
-        F.max(F.when(F.col("is_edit"), F.col("fingerprint"))).alias("edited_fingerprint")), "fingerprints")
+        F.max(F.when(F.col("is_edit"), F.col("fingerprint"))).alias("edited_fingerprint"))
     text, edited = (F.coalesce(c, F.lit("")) for c in ("text", "edited"))
     facts = documents.select("doc_id", "next_id", F.char_length(text).cast("long").alias("n_chars"),
                              F.sha2(edited.cast("binary"), 256).alias("edited_sha256"))
-    following = signed.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return (facts.join(signed, "doc_id").join(following, "next_id", "left")
+    # Texts are shuffled for this one table; what follows reads fingerprints alone.
+    own = materialize(facts.join(signed, "doc_id"), "fingerprints")
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return (own.join(following, "next_id", "left")
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
                     likeness("fingerprint", "next_fingerprint").alias("near_next")))
