@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from concord.session import materialize
 
-SAMPLES = 16
+SAMPLES = 24
 _DIGITS = 4  # hex digits kept of each sample: two different ones agree by chance once in 65,536
 _PIECE = 21  # bits of a hash that make one random number
 _BLANKS = r"[\x20\x09-\x0D]+"

@@ -33,7 +33,7 @@ def test_odd_rows(spark):
     assert len(found) == 7 and len({r.fingerprint for r in found}) == 4
     assert {r.doc_id for r in found if r.fingerprint == ""} == {2, 3, 4}
     assert fingerprint_texts(docs.limit(0), ["doc_id"]).count() == 0
-    near = spark.createDataFrame([("", "", "f" * 64), (None, "", "f" * 64)], "a string, b string, c string")
+    near = spark.createDataFrame([("", "", "f" * 96), (None, "", "f" * 96)], "a string, b string, c string")
     assert [tuple(r) for r in near.select(likeness("a", "b"), likeness("b", "c")).collect()] == [(1.0, 0.0), (None, 0.0)]
 
 
