@@ -1,16 +1,13 @@
 """Keyed column-level check of a target table against a source table.
 
-The check runs in three Spark actions:
+Both sides are united and grouped by key, so each is scanned and shuffled once.  A group says how many
+rows each side has under its key and holds the cells of one of them; a key that repeats many times is
+one row per task before it moves.  The same pass evaluates every column pair, writes the failing rows to
+the shared checkpoint folder, and takes all counts: a null or repeated key shows in them and makes the
+result STOPPED.
 
-1. a key profile of each side, reading and shuffling only the key columns; a null or
-   repeated key stops the check (status STOPPED) before any row is joined;
-2. one join of the two sides on the key (full outer, so that rows missing on either side are
-   seen), which evaluates every column pair and keeps only the failing rows; these are
-   checkpointed to the shared checkpoint folder, which also cuts the lineage;
-3. small aggregations over the failing rows, which give every count of the summary.
-
-So the rows are joined exactly once, whatever is asked for afterwards (summary, per-column
-status, failing-row report, breakdowns), and only one-row summaries reach the driver.
+Whatever is asked for afterwards (summary, per-column status, failing-row report, breakdowns) comes from
+the written rows and these counts; only one row of counts reaches the driver.
 
 Alignment ``how="left"`` (the default) checks target rows only: a source row the load
 dropped is counted in ``source_only_rows`` but is not a mismatch.  ``how="full"`` makes it
@@ -23,8 +20,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from concord.functions.equality import cells_equal, family
 from concord.operators.columns import ColumnPair, find_columns, pair_columns, pairs_frame
@@ -91,6 +89,7 @@ class KeyedCheck:
         self.suffixes = suffixes
         self.pairs: list[ColumnPair] = pair_columns(source, target, self.source_keys, self.target_keys)
         self._staged: DataFrame | None = None
+        self._counts: dict[str, int] = {}
         self._profiles: tuple[KeyProfile, KeyProfile] | None = None
         self.result: CheckResult | None = None
 
@@ -99,53 +98,58 @@ class KeyedCheck:
     def pairs_frame(self) -> DataFrame:
         return pairs_frame(self.spark, self.pairs)
 
+    def _grouped(self) -> DataFrame:
+        """One row per key: k0.. (key), the rows of each side (``in_source``, ``in_target``) and the cells of
+        one of them (``s``, ``t``)."""
+        names = [f"k{i}" for i in range(len(self.key_names))]
+        cells = [{f"{side}{j}": (getattr(p, name), getattr(p, name + "_type")) for j, p in enumerate(self.pairs)}
+                 for side, name in (("s", "source"), ("t", "target"))]
+        cells[1] |= {f"c{i}": (c, self.target.schema[c].dataType) for i, c in enumerate(self.carry)}
+        # The empty cell keeps a side's struct apart from a null when no column is compared.
+        kinds = [T.StructType([T.StructField("any", T.BooleanType()), *(T.StructField(n, k) for n, (_, k) in own.items())])
+                 for own in cells]
+        filled = [F.struct(F.lit(True).alias("any"), *(F.col(f"`{c}`").alias(n) for n, (c, _) in own.items())) for own in cells]
+        source, target = (df.select(*[F.col(f"`{k}`").alias(n) for k, n in zip(keys, names)], *[
+            (filled[i] if i == side else F.lit(None)).cast(kinds[i]).alias("st"[i]) for i in (0, 1)])
+            for side, (df, keys) in enumerate(((self.source, self.source_keys), (self.target, self.target_keys))))
+        return source.unionByName(target).groupBy(*names).agg(
+            F.count("s").alias("in_source"), F.count("t").alias("in_target"),
+            F.first("s", ignorenulls=True).alias("s"), F.first("t", ignorenulls=True).alias("t"))
+
     def aligned(self) -> DataFrame:
-        """Join on the key with positional column names and one flag per pair.
+        """Both sides side by side, with positional column names and one flag per pair.
 
-        Columns: k0.. (key), t0../s0.. (pair values), c0.. (carried), _t/_s (side present),
-        d0.. (pair differs), _fail (row fails), _scope (row counts under ``how``).
+        Columns: k0.. (key), t0../s0.. (pair values), c0.. (carried), _t/_s (how many rows of a side have
+        the key), d0.. (pair differs), _fail (row fails), _scope (row counts under ``how``).
         """
-        nk = len(self.key_names)
-        t = self.target.select(
-            *[F.col(f"`{k}`").alias(f"k{i}") for i, k in enumerate(self.target_keys)],
-            *[F.col(f"`{p.target}`").alias(f"t{j}") for j, p in enumerate(self.pairs)],
-            *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(self.carry)],
-            F.lit(True).alias("_t"))
-        s = self.source.select(
-            *[F.col(f"`{k}`").alias(f"sk{i}") for i, k in enumerate(self.source_keys)],
-            *[F.col(f"`{p.source}`").alias(f"s{j}") for j, p in enumerate(self.pairs)],
-            F.lit(True).alias("_s"))
-        cond = [t[f"k{i}"] == s[f"sk{i}"] for i in range(nk)]
-        # A left join suffices when only target rows are checked; source-only rows are then
-        # counted from the key profiles.  It also lets Spark prune the source side with a
-        # runtime filter built from the target's keys when the target is small.
-        joined = t.join(s, cond, "left" if self.how == "left" else "full")
-        both = F.coalesce(F.col("_t"), F.lit(False)) & F.coalesce(F.col("_s"), F.lit(False))
-        diffs = [~(both & cells_equal(F.col(f"s{j}"), p.source_type, F.col(f"t{j}"), p.target_type,
-                                      self.mode, self.nulls_equal))
-                 for j, p in enumerate(self.pairs)]
-        keys = [F.coalesce(F.col(f"k{i}"), F.col(f"sk{i}")).alias(f"k{i}")
-                if self.how == "full" else F.col(f"k{i}") for i in range(nk)]
-        scope = F.col("_t").isNotNull() if self.how == "left" else F.lit(True)
-        return joined.select(
-            *keys,
-            *[F.col(f"t{j}") for j in range(len(self.pairs))],
-            *[F.col(f"s{j}") for j in range(len(self.pairs))],
-            *[F.col(f"c{i}") for i in range(len(self.carry))],
-            F.coalesce(F.col("_t"), F.lit(False)).alias("_t"),
-            F.coalesce(F.col("_s"), F.lit(False)).alias("_s"),
+        grouped, n = self._grouped(), len(self.pairs)
+        has_t, has_s = F.col("in_target") > 0, F.col("in_source") > 0
+        diffs = [~(has_t & has_s & cells_equal(F.col(f"s.s{j}"), p.source_type, F.col(f"t.t{j}"), p.target_type,
+                                               self.mode, self.nulls_equal)) for j, p in enumerate(self.pairs)]
+        # Keys of another numeric type were widened; those of target rows fit their own type.
+        keys = [F.col(f"k{i}") if self.how == "full" else F.when(has_t, F.col(f"k{i}")).cast(self.target.schema[k].dataType).alias(f"k{i}")
+                for i, k in enumerate(self.target_keys)]
+        return grouped.select(
+            *keys, *[F.col(f"t.t{j}") for j in range(n)], *[F.col(f"s.s{j}") for j in range(n)],
+            *[F.col(f"t.c{i}") for i in range(len(self.carry))], F.col("in_target").alias("_t"), F.col("in_source").alias("_s"),
             *[d.alias(f"d{j}") for j, d in enumerate(diffs)],
-            scope.alias("_scope"),
-        ).withColumn("_fail", ~(F.col("_t") & F.col("_s")) | _any([F.col(f"d{j}") for j in range(len(self.pairs))]))
+            (has_t if self.how == "left" else F.lit(True)).alias("_scope"),
+            reduce(lambda a, b: a | b, [F.col(f"k{i}").isNull() for i in range(len(self.key_names))]).alias("_null"),
+        ).withColumn("_fail", (F.col("_t") == 0) | (F.col("_s") == 0) | _any([F.col(f"d{j}") for j in range(n)]))
+
+    @staticmethod
+    def _failing(aligned: DataFrame) -> DataFrame:
+        return (aligned.filter(F.col("_scope") & F.col("_fail")).drop("_scope", "_fail", "_null")
+                .withColumns({c: F.col(c) > 0 for c in ("_t", "_s")}))
 
     def failing_rows(self) -> DataFrame:
         """Aligned rows in scope that fail at least one pair (lazy)."""
-        return self.aligned().filter(F.col("_scope") & F.col("_fail")).drop("_scope", "_fail")
+        return self._failing(self.aligned())
 
     # -- execution ----------------------------------------------------------------------
 
     def profiles(self) -> tuple[KeyProfile, KeyProfile]:
-        """Key profiles of (source, target); computed once."""
+        """Key profiles of (source, target); computed once, from the keys alone if nothing else was asked yet."""
         if self._profiles is None:
             # The two profiles are independent jobs; submit them together.
             with ThreadPoolExecutor(max_workers=2) as pool:
@@ -160,34 +164,38 @@ class KeyedCheck:
         return sp.is_unique and tp.is_unique
 
     def staged(self) -> DataFrame:
-        """Failing rows, computed once and checkpointed to shared storage."""
+        """Failing rows, written once to shared storage; every count is taken in the same pass."""
         if self._staged is None:
-            self._staged = materialize(self.failing_rows(), "failing-rows")
+            aligned, seen = self.aligned(), Observation()
+            counts = {}
+            for side in ("_s", "_t"):
+                rows = F.col(side)
+                counts |= {f"rows{side}": F.sum(rows), f"null{side}": F.sum(F.when(F.col("_null"), rows)),
+                           f"keys{side}": F.count_if(~F.col("_null") & (rows > 0)),
+                           f"repeated{side}": F.count_if(~F.col("_null") & (rows > 1))}
+            failing = F.col("_scope") & F.col("_fail")
+            counts |= {"fail": F.count_if(failing), "target_only": F.count_if(F.col("_s") == 0),
+                       "source_only": F.count_if(F.col("_t") == 0),
+                       **{f"d{j}": F.count_if(failing & F.col(f"d{j}")) for j in range(len(self.pairs))}}
+            self._staged = materialize(self._failing(aligned.observe(seen, *[c.alias(n) for n, c in counts.items()])), "failing-rows")
+            self._counts = {n: 0 for n in counts} | {n: v for n, v in seen.get.items() if v is not None}
+            c = self._counts
+            self._profiles = tuple(KeyProfile(c[f"rows{x}"], c[f"null{x}"], c[f"keys{x}"], c[f"repeated{x}"]) for x in ("_s", "_t"))
         return self._staged
 
     def run(self) -> CheckResult:
-        """Profile the keys, stage the failing rows and compute every count."""
+        """Compare the two sides once, which gives the failing rows and every count."""
         if self.result is not None:
             return self.result
-        sp, tp = self.profiles()
+        self.staged()
+        (sp, tp), c, n = self._profiles, self._counts, len(self.pairs)
         if not (sp.is_unique and tp.is_unique):
             self.result = CheckResult("STOPPED", source_profile=sp, target_profile=tp)
             return self.result
-        n = len(self.pairs)
-        counts = self.staged().agg(
-            F.count(F.lit(1)).alias("fail"),
-            F.count_if(~F.col("_s")).alias("t_only"),
-            F.count_if(~F.col("_t")).alias("s_only_failing"),
-            *[F.count_if(F.col(f"d{j}")).alias(f"d{j}") for j in range(n)],
-        ).first()
-        target_only = counts["t_only"]
-        matched = tp.rows - target_only
-        source_only = sp.rows - matched
-        compared = tp.rows if self.how == "left" else tp.rows + source_only
-        fails = counts["fail"]
+        compared = tp.rows if self.how == "left" else tp.rows + c["source_only"]
         self.result = CheckResult(
-            "SUCCESS", "PASS" if fails == 0 else "FAIL", compared, n, fails, source_only,
-            target_only, [(p.target, counts[f"d{j}"]) for j, p in enumerate(self.pairs)], sp, tp)
+            "SUCCESS", "PASS" if c["fail"] == 0 else "FAIL", compared, n, c["fail"], c["source_only"],
+            c["target_only"], [(p.target, c[f"d{j}"]) for j, p in enumerate(self.pairs)], sp, tp)
         return self.result
 
     # -- outputs --------------------------------------------------------------------------

@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from concord.operators.columns import find_columns, pair_columns
@@ -49,6 +50,10 @@ class LoadStreamCheck:
         self.target_keys = find_columns(target_like, self.key_names)
         self.pairs = pair_columns(source, target_like, self.source_keys, self.target_keys)
         self.source_profile = key_profile(source, self.source_keys)
+        kinds = {k: target_like.schema[c].dataType for k, c in zip(self.key_names, self.target_keys)}
+        for p in self.pairs:
+            kinds |= {p.source + "_src": p.source_type, p.target + "_tgt": p.target_type}
+        self.report_schema = T.StructType([T.StructField(n, kind) for n, kind in {**kinds, "target_only": T.BooleanType()}.items()])
 
     def _read(self, name: str, before: int) -> DataFrame | None:
         try:
@@ -110,8 +115,9 @@ class LoadStreamCheck:
         return None if prior is None else prior.orderBy(F.col("batch").desc()).first()
 
     def report(self) -> DataFrame:
-        """Failing target rows found so far, with both sides' values."""
-        return self.spark.read.parquet(f"{self.out}/report").drop("batch")
+        """Failing target rows found so far, with both sides' values; no rows if none failed."""
+        found = self._read("report", 1 << 62)
+        return self.spark.createDataFrame([], self.report_schema) if found is None else found.drop("batch")
 
     def summary(self) -> DataFrame:
         """The running verdict after the latest processed batch, as one summary row."""

@@ -153,3 +153,24 @@ def test_keys_of_different_kinds_are_refused(spark):
     source, target = spark.createDataFrame([("01", 1)], "id string, v int"), spark.createDataFrame([(1, 1)], "id int, v int")
     with pytest.raises(TypeError, match="cast one side"):
         KeyedCheck(source, target, ["id"])
+
+
+def test_each_side_is_read_and_shuffled_once(spark, small_dir):
+    from concord.jobs.orders import orders_check
+    plan = orders_check(spark, small_dir).failing_rows()._jdf.queryExecution().executedPlan().toString()
+    initial = plan.split("== Initial Plan ==")[-1]
+    assert initial.count("FileScan parquet") == 2 and initial.count("Exchange ") == 1 and "Join" not in initial
+
+
+def test_empty_sides_and_hot_repeated_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    none = rows.limit(0)
+    found = {name: KeyedCheck(a, b, ["k"], how="full").run().summary_row() for name, a, b in (
+        ("both", none, none), ("source", none, rows), ("target", rows, none))}
+    assert found["both"] == ("SUCCESS", "PASS", 0, 1, 0, 0, 0)
+    assert found["source"] == ("SUCCESS", "FAIL", 2, 1, 2, 0, 2) and found["target"] == ("SUCCESS", "FAIL", 2, 1, 2, 2, 0)
+    hot = spark.range(20_000).selectExpr("int(if(id % 3 = 0, 7, id + 100)) k", "string(id) v")
+    check = KeyedCheck(hot, hot, ["k"])
+    assert check.run().execution_status == "STOPPED" and check.profiles()[0].repeated_keys == 1
+    keys_only = KeyedCheck(rows.select("k"), rows.select("k"), ["k"]).run()
+    assert (keys_only.test_result, keys_only.compared_columns) == ("PASS", 0)
