@@ -131,3 +131,8 @@ def reconcile_file_sets(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.append((method, *found[1:], exported))
     return spark.createDataFrame(rows, "method string, compared_rows bigint, compared_columns int, mismatch_count bigint, "
                                        "mismatched_columns string, test_result string, exported_rows bigint")
+
+
+def realign_sorted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each extract pair that differ in sorted order, without a missing row shifting all later ones."""
+    return _plain_names(ExtractPairs(parsed(spark, data_dir)).realigned_report())

@@ -401,6 +401,34 @@ class ExtractPairs:
                 .select("file_pair", "position", *_value_columns(names, "_1", "v1"),
                         *_value_columns(names, "_2", "v2")))
 
+    def realigned_report(self) -> DataFrame:
+        """Rows that differ when the sorted files are read side by side, finding the place again after each.
+
+        Rows with equal values are matched first, copy by copy; both files hold them in one order.  What is
+        left lies in gaps between them.  In a gap the rows of both files are paired in order, and the surplus
+        of one file stays alone, so a missing row is one row here.  Columns: file_pair, position_1,
+        position_2, and the values of both rows (``_1``, ``_2``).
+        """
+        placed = self.positions().withColumn("cv", self.canonical(F.col("vals"), F.col("numeric")))
+        of = lambda k, value: F.when(F.col("side") == k, value)
+        # Copies of a row stand together, so its first position and their number tell which have a partner.
+        held = placed.groupBy("file_pair", "cv").agg(*[
+            f(of(k, F.col("position"))).alias(f"{n}_{k}") for k in (1, 2) for f, n in ((F.min, "first"), (F.count, "n"))])
+        copy = F.col("position") - F.when(F.col("side") == 1, F.col("first_1")).otherwise(F.col("first_2"))
+        left = placed.join(held, ["file_pair", "cv"]).filter(copy >= F.when(F.col("side") == 1, F.col("n_2")).otherwise(F.col("n_1")))
+        left = left.select("file_pair", "file_name", "side", "position", "common", "vals")
+        # A gap is known by the matched rows before it, which are as many in both files.
+        left = row_position(left, ["file_name"], [F.col("position")], name="nth").withColumn("gap", F.col("position") - F.col("nth"))
+        left = materialize(left, "unmatched-rows")
+        starts = left.groupBy("file_name", "gap").agg(F.min("nth").alias("start"))
+        left = left.join(starts, ["file_name", "gap"]).withColumn("place", F.col("nth") - F.col("start"))
+        side = lambda k: left.filter(F.col("side") == k).select(
+            "file_pair", "gap", "place", F.col("position").alias(f"position_{k}"), F.col("common").alias(f"common{k}"), F.col("vals").alias(f"v{k}"))
+        names = self.column_names()
+        return side(1).join(side(2), ["file_pair", "gap", "place"], "full").select(
+            "file_pair", "position_1", "position_2",
+            *[c for k in (1, 2) for c in _value_columns(names, f"_{k}", f"v{k}", f"common{k}")])
+
     def key_status(self, key="Order ID") -> DataFrame:
         """Per pair: SUCCESS when the key is non-null and unique within each file, else STOPPED."""
         keyed = self._keyed_rows(key).select("file_pair", "file_name", "key")

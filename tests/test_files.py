@@ -1,6 +1,9 @@
 """Keyed and positional extract comparisons against brute-force computations."""
 
+import random
 import re
+from collections import Counter
+from itertools import zip_longest
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -323,3 +326,34 @@ def test_file_sets_do_not_depend_on_their_files(spark):
     assert sets.sorted_summary().collect() == whole.sorted_summary().collect()
     both = ["Region", "Order ID"]
     assert sets.failing_alignments(both).count() == sets.keyed_summary(both).first()["mismatch_count"] > 0
+
+
+def test_realigned_files_equal_a_walk_through_both(spark):
+    draw = random.Random(2)
+    head = "Country|Region|V"
+    rows = [f"{draw.choice('XYZ')}|{draw.choice('RS')}|{draw.randint(1, 6)}" for _ in range(60)]
+    other = [r for k, r in enumerate(rows) if k % 9] + ["W|R|1", "Z|T|9", "Z|T|9", "Y||2"]
+    lone = rows[:30] + rows[31:]
+    files = {"a_1.txt": [head, *rows], "a_2.txt": [head, *other], "b_1.txt": [head, *rows], "b_2.txt": [head, *lone],
+             "c_1.txt": [head, *rows], "c_2.txt": [head, *rows[::-1]]}
+    found = ExtractPairs(ParsedExtracts(lines_frame(spark, files))).realigned_report().collect()
+
+    def walk(one, two):
+        """Match copies, then pair what lies between matched rows."""
+        cells = lambda r: tuple(v or None for v in r.split("|"))
+        one, two = (sorted(map(cells, x), key=lambda r: [(v is None, v or "") for v in r]) for x in (one, two))
+        shared, rest = Counter(one) & Counter(two), []
+        for own in (one, two):
+            gap, gaps, used = 0, {}, Counter()
+            for place, row in enumerate(own):
+                used[row] += 1
+                if used[row] <= shared[row]:
+                    gap += 1
+                else:
+                    gaps.setdefault(gap, []).append((place, row))
+            rest.append(gaps)
+        none = (None, (None,) * 3)
+        return [(a[0], b[0], *a[1], *b[1]) for g in {*rest[0], *rest[1]} for a, b in zip_longest(*(r.get(g, []) for r in rest), fillvalue=none)]
+
+    got = {p: sorted((tuple(r)[1:] for r in found if r.file_pair == p), key=repr) for p in "abc"}
+    assert got["a"] == sorted(walk(rows, other), key=repr) and len(got["b"]) == 1 and not got["c"]
