@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from concord.functions.equality import canonical_pair
 from concord.operators.keys import key_profile_frame
+from concord.operators.loads import LoadKeys
 from concord.operators.sketches import approx_distinct, multiset_fingerprint, row_hash
+from concord.plans.causes import mismatch_causes
 from concord.plans.reconcile import KeyedCheck
 from concord.plans.refresh import repaired_rows
 from concord.plans.runlog import RunLog
@@ -83,6 +85,26 @@ def mismatch_breakdown_by_group(spark: SparkSession, data_dir: str) -> DataFrame
     return check.breakdown(["shipcountry"]).select("shipcountry", "compared_rows", "mismatch_count")
 
 
+def failing_orders_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing rows of the orders check with the ship country of the target row in front."""
+    return orders_check(spark, data_dir, carry=["ShipCountry"]).report(carried=True)
+
+
+def explain_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why cells of the orders check fail, counted per column and cause."""
+    return mismatch_causes(read(spark, data_dir, "nw_orders"), read(spark, data_dir, "wh_orders"), *ORDER_KEY)
+
+
+def track_load_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct order keys per warehouse load and so far: first the loads that are there, then the newest."""
+    orders = read(spark, data_dir, "wh_orders")
+    newest = F.lit(orders.agg(F.max("etl_batch_id")).first()[0])
+    loads = LoadKeys(spark, new_workspace(spark, "load-keys") + "/loads", "etl_batch_id", ["orderid"])
+    loads.take_in(orders.filter(~F.col("etl_batch_id").eqNullSafe(newest)))
+    loads.take_in(orders.filter(F.col("etl_batch_id").eqNullSafe(newest)))
+    return loads.estimates()
+
+
 def reconcile_by_load_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target rows, failing rows and target-only rows of the orders check per load batch."""
     check = orders_check(spark, data_dir, carry=["etl_batch_id"])

@@ -208,14 +208,18 @@ class KeyedCheck:
         rows = [(name, cnt, cnt == 0) for name, cnt in r.column_counts]
         return self.spark.createDataFrame(rows, COLUMNS_SCHEMA)
 
-    def report(self, sort: bool = True) -> DataFrame:
+    def report(self, sort: bool = True, carried: bool = False) -> DataFrame:
         """Failing rows: the keys (lower case), then for each pair failing somewhere the source
-        value ``<Source>_src`` and target value ``<target>_tgt``, in target column order."""
+        value ``<Source>_src`` and target value ``<target>_tgt``, in target column order.
+
+        With ``carried`` the carried target columns come first, as stored, to drill into one group."""
         r = self.run()
+        lead = self.carry if carried else []
         if r.execution_status != "SUCCESS":
-            return self._empty_report()
+            return self._empty_report(lead)
         failing = {name for name, cnt in r.column_counts if cnt > 0}
-        cols = [F.col(f"k{i}").alias(k) for i, k in enumerate(self.key_names)]
+        cols = [F.col(f"c{i}").alias(c) for i, c in enumerate(lead)]
+        cols += [F.col(f"k{i}").alias(k) for i, k in enumerate(self.key_names)]
         for j, p in enumerate(self.pairs):
             if p.target in failing:
                 cols += [F.col(f"s{j}").alias(p.source + self.suffixes[0]),
@@ -223,8 +227,8 @@ class KeyedCheck:
         out = self.staged().select(*cols)
         return out.orderBy(*[F.col(f"`{k}`") for k in self.key_names]) if sort else out
 
-    def _empty_report(self) -> DataFrame:
-        cols = [F.col(f"`{k}`").alias(n) for k, n in zip(self.target_keys, self.key_names)]
+    def _empty_report(self, lead: list[str]) -> DataFrame:
+        cols = [F.col(f"`{c}`") for c in lead] + [F.col(f"`{k}`").alias(n) for k, n in zip(self.target_keys, self.key_names)]
         for p in self.pairs:
             cols += [F.lit(None).cast(p.source_type).alias(p.source + self.suffixes[0]),
                      F.col(f"`{p.target}`").alias(p.target + self.suffixes[1])]

@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 MAX_KEY_LAYERS = 8  # refreshes by key that a reader puts together, before one write joins them
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in a folder, in order; none if there is no such folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in files.listStatus(path)) if files.exists(path) else []
+
+
 class TableExistsError(RuntimeError):
     """A create-only write found the table already there."""
 
@@ -45,14 +52,9 @@ class VersionedTable:
     def _folder(self, path: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(path)
 
-    def _children(self, path: str) -> list[str]:
-        if not self._fs.exists(self._folder(path)):
-            return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._folder(path)))
-
     def version(self) -> int:
         """The number of the newest version, 0 without any."""
-        return max((int(n) for n in self._children(f"{self.path}/_lists") if n.isdigit()), default=0)
+        return max((int(n) for n in names_in(self.spark, f"{self.path}/_lists") if n.isdigit()), default=0)
 
     def pieces(self) -> list[Piece]:
         """What the newest version consists of, in the order of writing."""
@@ -114,14 +116,14 @@ class VersionedTable:
 
     def create(self, df: DataFrame) -> None:
         """Make ``df`` the table; raise TableExistsError, writing nothing, if there is one."""
-        if self._children(self.path):
+        if names_in(self.spark, self.path):
             raise TableExistsError(f"table at {self.path} already exists")
         self.replace(df)
 
     def replace_parts(self, df: DataFrame, part_col: str) -> None:
         """Replace the parts that ``df`` has rows of, a part being the rows with one value of ``part_col``."""
         def pieces(name):
-            new = [Piece(f"{name}/parts/{c}", part=c) for c in self._children(f"{self.path}/_rows/{name}/parts")
+            new = [Piece(f"{name}/parts/{c}", part=c) for c in names_in(self.spark, f"{self.path}/_rows/{name}/parts")
                    if c.startswith("_part=")]
             return [p for p in self.pieces() if p.part not in {n.part for n in new}] + new
         self._write(pieces, parts=df.withColumn("_part", F.col(part_col)))
