@@ -27,3 +27,12 @@ def test_stages_judge_rows_and_not_ids(spark, tmp_path):
     found = good_quality(spark, docs.union(spark.createDataFrame(learnt, docs.schema)), str(tmp_path)).collect()
     own = [(str(r.doc_id), r.text) for r in found if r.doc_id is None or r.doc_id < 100]
     assert sorted(own) == sorted((str(i), x) for i, x in rows if x != bad)
+
+
+def test_the_mix_keeps_whole_rows_and_repeated_ones(spark):
+    docs = documents(spark)
+    places = [r.id for r in training_order(plan_mix(docs)).collect()]
+    found = mixed(spark, docs, "").collect()
+    assert [r.doc_id for r in found] == places and places.count(9) >= 2
+    assert {tuple(r)[:-1] for r in found} <= {tuple(r) for r in docs.collect()}
+    assert mixed(spark, docs.limit(0), "").count() == 0
