@@ -17,6 +17,7 @@ from concord.llm.mixing import plan_mix, training_order
 from concord.llm.near_duplicates import near_duplicates
 from concord.llm.quality_classifier import score_quality
 from concord.llm.token_files import read_document_index, write_token_blocks
+from concord.operators.sketches import row_hash
 from concord.session import materialize, new_workspace
 
 
@@ -57,9 +58,16 @@ def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in the order of training (``training_place``)."""
-    return training_order(plan_mix(docs, keep=docs.columns)).select(
-        "kept.*", F.struct("position", "id", "copy").alias("training_place"))
+    """Documents as often as the mix takes them, in the order of training (``training_place``).
+
+    The mix is planned on ids and sizes; whole rows join it once, before they are sorted.  Rows that are
+    equal in every column keep a place each, and one of them stands for all in the join.
+    """
+    whole_row = F.struct("doc_id", row_hash([F.col(f"`{c}`") for c in docs.columns], "row").alias("row_hash"))
+    plan = training_order(plan_mix(docs.select("doc_id", "text", "source", whole_row.alias("row_key")), keep=["row_key"]))
+    places = plan.select(F.col("kept.row_key"), F.struct("position", "id", "copy").alias("training_place"))
+    rows = docs.select(whole_row.alias("row_key"), F.struct("*").alias("doc")).dropDuplicates(["row_key"])
+    return places.join(rows, "row_key").select("doc.*", "training_place").orderBy("training_place")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
