@@ -123,13 +123,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         source, _scan, f"row bigint, id {types['id']}, repo string, owner string, "
                f"telling array<{_SPAN}>, candidates array<{_SPAN}>, telling_sha256 string"), "secrets")
 
-    # Count per value and owner first: a value copied into a third of all documents reaches the
-    # second grouping as one row per owner.
     held = (scanned.select("row", "repo", F.coalesce(F.concat(F.lit("="), "owner"), F.lit("")).alias("owner"),
                            F.explode(F.concat("telling", "candidates")).alias("s"))
             .select("row", "repo", "owner", F.col("s.value").alias("value"), F.col("s").alias("span")))
-    owners = (held.groupBy("value", "owner").agg(F.count_distinct("repo").alias("repos"))
-              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repos").alias("repos")))
+    # Distinct pairs are found first, so a value copied into a third of all documents is spread over the
+    # tasks by its owners and repositories.  A repository of several owners counts once.
+    owners = held.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repo").alias("repos"))
     candidate, kind = F.col("span.kind") >= 3, F.col("span.kind")
     shared = ~kind.isin(UNMISTAKABLE) & (F.col("owners") > max_owners) & (F.col("repos") > max_repos)
     judged = (held.join(owners, "value").groupBy("row").agg(
