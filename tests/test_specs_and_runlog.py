@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from concord.plans import specs
+from concord.plans import specs, suite
 from concord.plans.runlog import RunLog, latest_state, merge_into_state, read_state, state_view
 from concord.plans.suite import reconcile_suite, resume_suite, check_one_spec
 from concord.session import checkpoint_base, materialize, new_workspace, temporary_stages
@@ -154,6 +154,30 @@ def test_suite_leaves_no_staged_rows(spark, spec_frame, catalog):
     assert _staged(spark) == before
 
 
+def test_equal_specs_share_one_comparison_and_keep_their_own_runs(spark, catalog, monkeypatch):
+    compared = []
+
+    class Counted(suite.KeyedCheck):
+        def staged(self):
+            if self._staged is None:
+                compared.append(sorted(r.table_id for r in log.events().collect()))
+            return super().staged()
+
+    monkeypatch.setattr(suite, "KeyedCheck", Counted)
+    rows = [(k, "wh", "dbo", target, "src", "dbo", "s_ok", key, None, "TRUE")
+            for k, target, key in ((1, "t_bad", "id"), (2, "t_ok", "id"), (3, "t_bad", " ID"), (4, "t_bad", "id"))]
+    log = RunLog(spark, new_workspace(spark, "alike") + "/runlog")
+    got = reconcile_suite(catalog, log, spark.createDataFrame(rows, specs.SPEC_SCHEMA), parallelism=1).collect()
+    assert [(r.table_id, r.test_result, r.mismatch_count) for r in got] == [
+        (1, "FAIL", 2), (2, "PASS", 0), (3, "FAIL", 2), (4, "FAIL", 2)]
+    # Two comparisons, and all runs that share the first one were in the log before it.
+    assert len(compared) == 2 and compared[0] == [1, 3, 4]
+    latest = log.latest().collect()
+    exports = {r.mismatch_path for r in latest if r.test_result == "FAIL"}
+    assert len(latest) == 4 and len(exports) == 3 and all(spark.read.csv(e, header=True).count() == 2 for e in exports)
+    assert log.steps().select("test_id").distinct().count() == 4
+
+
 def test_temporary_stages_delete_only_their_own_rows(spark):
     before = _staged(spark)
     kept = materialize(spark.range(3), "failing-rows")
