@@ -72,10 +72,10 @@ def _from_steps(data, kind: str) -> np.ndarray:
     return np.cumsum(_from_planes(data, kind), dtype=kind)
 
 
-def _number_texts(part_bits: int, id_type: pa.DataType, sample: bool = False):
+def _number_texts(part_bits: int, id_type: pa.DataType):
     """Numbered words of each run of texts (order 0), and its words (1) and pairs (2) for each part.
 
-    Runs of the ``sample`` have negative numbers and add nothing to the counts.
+    In place of counts, the row of a run's words says of each text whether it is learnt from.
     """
     def split(order: int, keys: np.ndarray, counts: np.ndarray):
         ends = np.searchsorted((keys >> np.uint64(64 - part_bits)).astype(np.int64), np.arange(1 << part_bits), "right")
@@ -90,9 +90,10 @@ def _number_texts(part_bits: int, id_type: pa.DataType, sample: bool = False):
 
     def send(run: int, texts: list, sizes: list, tokens: list):
         sizes, tokens = np.concatenate(sizes), np.concatenate(tokens)
-        learnt = np.repeat(np.array([x["learn"] for x in texts], bool), sizes)
+        learn = np.array([x["learn"] for x in texts], np.uint8)
+        learnt = np.repeat(learn.astype(bool), sizes)
         words, at = np.unique(tokens, return_inverse=True)
-        found = [(0, 0, 0, _steps(words), None, [x["id"] for x in texts], sizes.tolist(), _planes(at.astype("<u4"))),
+        found = [(0, 0, 0, _steps(words), _planes(learn), [x["id"] for x in texts], sizes.tolist(), _planes(at.astype("<u4"))),
                  *split(1, words, np.bincount(at[learnt], minlength=len(words)))]
         pairs, at = np.unique(_short(pair_hashes(tokens), part_bits), return_inverse=True)
         found += split(2, pairs, np.bincount(at[learnt], minlength=len(pairs)))
@@ -113,10 +114,10 @@ def _number_texts(part_bits: int, id_type: pa.DataType, sample: bool = False):
                 tokens.append(found)
                 held += len(found)
                 if held >= TOKENS_HELD:
-                    yield send(-1 - run if sample else run, texts, sizes, tokens)
+                    yield send(run, texts, sizes, tokens)
                     hashes, run, texts, sizes, tokens, held = WordHashes(), run + 1, [], [], [], 0
         if held:
-            yield send(-1 - run if sample else run, texts, sizes, tokens)
+            yield send(run, texts, sizes, tokens)
     return number
 
 
@@ -179,57 +180,71 @@ def _answers(table: pa.Table, order: int, column: str, kind: str) -> np.ndarray:
     return np.concatenate([_from_planes(x, kind) for _, x in own])
 
 
-def _chances(run: pa.Table, answers: pa.Table, part_bits: int, size: float, leave_out: int = 0):
-    """Chance of each token by itself, and after the one before it (0 if that says nothing).
+def _judge(part_bits: int, share: int):
+    """What each text of a run has by exact counts, and the levels that the filter gives each token.
 
-    ``leave_out`` is taken off the counts of pairs, to judge texts that the counts include.
+    The levels are those of the token, of the one before it and of the pair, as one number.  There are few
+    such numbers however long the texts are, so each is listed once, with its occurrences in learnt texts.
     """
-    words, tokens = _from_steps(run["keys"][0].as_buffer(), "<u8"), _from_planes(run["tokens"][0].as_buffer(), "<u4")
-    levels = _answers(answers, 1, "levels", "u1").astype(np.int64)
-    alone = ((level_count(levels) + 1) / size)[tokens]
-    # Upper ends of the levels below the line keep the chances after a word from adding up to more
-    # than 1.  A run ends with an end, and so its first token follows one.
-    before = np.roll((BASE ** levels)[tokens], 1)
-    at = np.unique(_short(pair_hashes(words[tokens]), part_bits), return_inverse=True)[1]
-    levels = _answers(answers, 2, "levels", "u1").astype(np.int64)
-    together = np.maximum(level_count(levels) - leave_out, 0)[at]
-    return alone, together / np.maximum(before, np.maximum(together, 1))
-
-
-def _sample_chances(part_bits: int, size: float):
     def judge(run: pa.Table, answers: pa.Table) -> pa.Table:
-        alone, after = _chances(run, answers, part_bits, size, leave_out=1)
-        return pa.table({"alone": pa.array([alone.tobytes()], pa.binary()), "after": pa.array([after.tobytes()], pa.binary())})
+        ids, sizes = run["ids"].combine_chunks(), run["sizes"].combine_chunks().values.to_numpy()
+        words, tokens = _from_steps(run["keys"][0].as_buffer(), "<u8"), _from_planes(run["tokens"][0].as_buffer(), "<u4")
+        text_of = np.repeat(np.arange(len(sizes)), sizes)
+        learnt = _from_planes(run["counts"][0].as_buffer(), "u1").astype(bool)[text_of]
+        exact = _answers(answers, 1, "exact", "<i8")
+        alone = _answers(answers, 1, "levels", "u1").astype(np.int64)[tokens]
+        at = np.unique(_short(pair_hashes(words[tokens]), part_bits), return_inverse=True)[1]
+        # A run ends with an end, and so its first token follows one.
+        both = _answers(answers, 2, "levels", "u1").astype(np.int64)[at]
+        levels, at = np.unique(alone << 16 | np.roll(alone, 1) << 8 | both, return_inverse=True)
+        sums = lambda x: np.bincount(text_of, x, len(sizes))
+        own = lambda x, t: pa.array([x], pa.list_(t))
+        return pa.table({
+            "ids": ids, "sizes": own(sizes, pa.int64()), "known": own(sums((exact > 0)[tokens]).astype(np.int64), pa.int64()),
+            "base": own(sums(np.log10((exact + 1) / share)[tokens]), pa.float64()), "levels": own(levels, pa.int64()),
+            "learnt": own(np.bincount(at[learnt], minlength=len(levels)), pa.int64()),
+            "tokens": pa.array([_planes(at.astype("<u4"))], pa.binary())})
     return judge
 
 
-def pair_weight(alone: np.ndarray, after: np.ndarray) -> float:
-    """How much pairs must count against single words to make the tokens likeliest."""
+def _chances(levels: np.ndarray, size: float, leave_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of a token by itself, and after the one before it (0 if that says nothing), by their levels.
+
+    ``leave_out`` is taken off the counts of pairs, to judge texts that the counts include.
+    """
+    alone = (level_count(levels >> 16) + 1) / size
+    # Upper ends of the levels below the line keep the chances after a word from adding up to more than 1.
+    before = BASE ** (levels >> 8 & 255)
+    together = np.maximum(level_count(levels & 255) - leave_out, 0)
+    return alone, together / np.maximum(before, np.maximum(together, 1))
+
+
+def pair_weight(alone: np.ndarray, after: np.ndarray, times: np.ndarray) -> float:
+    """How much pairs must count against single words to make the tokens likeliest, each occurring ``times``."""
     keep = 0.5
     for _ in range(30 if len(alone) else 0):
         by_pair = keep * after
-        keep = float((by_pair / (by_pair + (1 - keep) * alone)).mean())
+        keep = float(np.average(by_pair / (by_pair + (1 - keep) * alone), weights=times))
     return keep
 
 
-def _score(part_bits: int, size: float, share: int, keep: float):
-    def score(run: pa.Table, answers: pa.Table) -> pa.Table:
-        sizes = run["sizes"].combine_chunks().values.to_numpy()
-        tokens = _from_planes(run["tokens"][0].as_buffer(), "<u4")
-        text_of = np.repeat(np.arange(len(sizes)), sizes)
-        exact = _answers(answers, 1, "exact", "<i8")
-        alone, after = _chances(run, answers, part_bits, size)
-        sums = lambda x: np.bincount(text_of, x, len(sizes))
-        return pa.table({
-            "id": run["ids"].combine_chunks().values, "n_tokens": pa.array(sizes),
-            "n_known": pa.array(sums((exact > 0)[tokens]).astype(np.int64)),
-            "base_score": pa.array(sums(np.log10((exact + 1) / share)[tokens])),
-            "score": pa.array(sums(np.log10(keep * after + (1 - keep) * alone)))})
+def _score(size: float, keep: float):
+    def score(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                own = lambda c: batch.column(c)[i].values
+                sizes = own("sizes").to_numpy()
+                alone, after = _chances(own("levels").to_numpy(), size)
+                chance = np.log10(keep * after + (1 - keep) * alone)
+                tokens = _from_planes(batch.column("tokens")[i].as_buffer(), "<u4")
+                scores = np.bincount(np.repeat(np.arange(len(sizes)), sizes), chance[tokens], len(sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [own("ids"), own("sizes"), own("known"), own("base"), pa.array(scores)],
+                    names=["id", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
-def fit_and_score(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-                  mixture_rows: int = 500) -> DataFrame:
+def fit_and_score(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the rows where ``learn_from`` holds, and score every whole text.
 
     Returns ``id``, ``n_tokens`` (words and one end), ``n_known`` (tokens that the training part
@@ -237,7 +252,8 @@ def fit_and_score(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", t
     ``score`` (log10 probability by the filter's words and pairs).
 
     All counts cover the whole training part, and the filter keeps every word and pair of it, also
-    those seen once.  ``mixture_rows`` texts set how much pairs count.
+    those seen once.  How much pairs count is fitted to all tokens of the training part, each judged as if
+    its own pair had occurred once less.
 
     Null and empty texts hold the end only.  Without training rows every count is 0.  Repeated rows
     keep a row each.  Other columns are not read.
@@ -246,12 +262,10 @@ def fit_and_score(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", t
                          F.coalesce(learn_from, F.lit(True)).alias("learn"))
     kind = source.schema["id"].dataType
     part_bits = min(16, max(5, (2 * source.rdd.getNumPartitions()).bit_length()))
-    sample = source.filter("learn").orderBy(F.xxhash64("text")).limit(mixture_rows).withColumn("learn", F.lit(False))
-    numbered = [map_batches(
-        texts.select(F.struct("id", "learn").alias("id"), "text"), _number_texts(part_bits, to_arrow_type(kind), of_sample),
+    numbered = materialize(map_batches(
+        source.select(F.struct("id", "learn").alias("id"), "text"), _number_texts(part_bits, to_arrow_type(kind)),
         f"run bigint, order int, part int, n bigint, keys binary, counts binary, ids array<{kind.simpleString()}>, "
-        "sizes array<bigint>, tokens binary") for texts, of_sample in ((source, False), (sample, True))]
-    numbered = materialize(numbered[0].union(numbered[1]), "grams")
+        "sizes array<bigint>, tokens binary"), "grams")
     answers = materialize(
         numbered.filter("order > 0").select("run", "order", "part", "keys", "counts").groupBy("order", "part").applyInArrow(
             _answer(part_bits), "run bigint, order int, part int, levels binary, exact binary, distinct bigint, "
@@ -260,15 +274,18 @@ def fit_and_score(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", t
     distinct, quantised = answers.filter("order = 1").agg(F.sum("distinct"), F.sum("quantised")).first()
     share, size = total + (distinct or 0) + 1, (quantised or 0.0) + (distinct or 0) + 1
 
-    def judged(runs: str, function, schema: str) -> DataFrame:
-        asking = numbered.filter("order = 0").filter(runs).select("run", "keys", "ids", "sizes", "tokens")
-        answered = answers.filter(runs).select("run", "order", "part", "levels", "exact")
-        return asking.groupBy("run").cogroup(answered.groupBy("run")).applyInArrow(function, schema)
-
-    chances = judged("run < 0", _sample_chances(part_bits, size), "alone binary, after binary").collect()
-    keep = pair_weight(*(np.frombuffer(b"".join(bytes(r[c]) for r in chances)) for c in ("alone", "after")))
-    return judged("run >= 0", _score(part_bits, size, share, keep),
-                  f"id {kind.simpleString()}, n_tokens bigint, n_known bigint, base_score double, score double").select(
+    asking = numbered.filter("order = 0").select("run", "keys", "counts", "ids", "sizes", "tokens")
+    answered = answers.select("run", "order", "part", "levels", "exact")
+    judged = materialize(asking.groupBy("run").cogroup(answered.groupBy("run")).applyInArrow(
+        _judge(part_bits, share), f"ids array<{kind.simpleString()}>, sizes array<bigint>, known array<bigint>, "
+        "base array<double>, levels array<bigint>, learnt array<bigint>, tokens binary"), "judged")
+    # One short row for each combination of levels, whose number doesn't grow with the texts.
+    seen = (judged.select(F.explode(F.arrays_zip("levels", "learnt")).alias("x")).groupBy("x.levels")
+            .agg(F.sum("x.learnt").alias("times")).filter("times > 0").orderBy("levels").collect())
+    levels, times = (np.array([r[c] for r in seen], np.int64) for c in ("levels", "times"))
+    keep = pair_weight(*_chances(levels, size, leave_out=1), times)
+    return map_batches(judged, _score(size, keep), f"id {kind.simpleString()}, n_tokens bigint, n_known bigint, "
+                       "base_score double, score double").select(
         "id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 from odd_rows import documents, empty, prose
 from pyspark.sql import functions as F
 
+from concord.llm import language_model
 from concord.llm.language import fit_languages, identify_language
 from concord.llm.language_model import fit_and_score
 from concord.llm.quality_classifier import score_quality
@@ -65,6 +66,14 @@ def test_pairs_seen_once_count(spark):
     assert score[10] > score[11] + 0.1
 
 
+def test_pairs_are_weighed_by_all_training_texts(spark, monkeypatch):
+    seen, weight = [], language_model.pair_weight
+    monkeypatch.setattr(language_model, "pair_weight", lambda *x: seen.append(int(x[-1].sum())) or weight(*x))
+    docs = spark.createDataFrame([(i, prose(i, 5 + i % 3)) for i in range(900)], "doc_id int, text string")
+    found = fit_and_score(docs, F.col("doc_id") < 800).collect()
+    assert seen == [sum(r.n_tokens for r in found if r.id < 800)]
+
+
 def test_languages_of_unseen_texts(spark):
     german = "der fluss trägt alte steine von den hügeln herab und lässt sie an seinen ufern liegen".split()
     rows = [(i, prose(i, 40) if i % 2 else " ".join(german[(i * 3 + k * (i % 7 + 1)) % len(german)] for k in range(40)),
