@@ -10,6 +10,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from concord.operators.position import row_position
+from concord.plans import files
 from concord.plans.files import ExtractPairs, exact_number, file_sets, two_files
 from concord.sources.delimited import ParsedExtracts
 from concord.sources.sinks import export_report, read_csv_export
@@ -357,3 +359,11 @@ def test_realigned_files_equal_a_walk_through_both(spark):
 
     got = {p: sorted((tuple(r)[1:] for r in found if r.file_pair == p), key=repr) for p in "abc"}
     assert got["a"] == sorted(walk(rows, other), key=repr) and len(got["b"]) == 1 and not got["c"]
+
+
+def test_sorted_summary_and_report_place_the_rows_once(spark, monkeypatch):
+    placed = []
+    monkeypatch.setattr(files, "row_position", lambda *args, **named: placed.append(args) or row_position(*args, **named))
+    pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"p_1.txt": SIDE_1, "p_2.txt": SIDE_2})))
+    assert pairs.sorted_summary().first()["mismatch_count"] == pairs.sorted_report().count()
+    assert len(placed) == 1
