@@ -367,3 +367,8 @@ def test_sorted_summary_and_report_place_the_rows_once(spark, monkeypatch):
     pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {"p_1.txt": SIDE_1, "p_2.txt": SIDE_2})))
     assert pairs.sorted_summary().first()["mismatch_count"] == pairs.sorted_report().count()
     assert len(placed) == 1
+
+
+def test_key_candidates_move_digests_instead_of_texts(pairs):
+    plan = pairs.key_candidates()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(file_pair#\d+, side#\d+, i#\d+, j#\d+, d1#\d+L, d2#\d+L", plan)
