@@ -372,3 +372,13 @@ def test_sorted_summary_and_report_place_the_rows_once(spark, monkeypatch):
 def test_key_candidates_move_digests_instead_of_texts(pairs):
     plan = pairs.key_candidates()._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(file_pair#\d+, side#\d+, i#\d+, j#\d+, d1#\d+L, d2#\d+L", plan)
+
+
+def test_previews_sort_a_bounded_number_of_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_SORTED", 10)
+    pairs = ExtractPairs(ParsedExtracts(lines_frame(spark, {
+        f"p_{k}.txt": ["K|V"] + [f"{n * 7 % 31}|{n}" for n in range(31)] for k in (1, 2)})))
+    shown = pairs.previews(3)
+    assert re.search(r"hashpartitioning\(file_name.*, 7\), REPARTITION_BY_NUM", shown._jdf.queryExecution().executedPlan().toString())
+    assert sorted((r["view"], r["row_number"], r["K"]) for r in shown.filter("file_name = 'p_1.txt'").collect()) == [
+        ("file", 0, "0"), ("file", 1, "7"), ("file", 2, "14"), ("sorted", 0, "0"), ("sorted", 1, "1"), ("sorted", 2, "2")]
