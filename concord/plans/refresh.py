@@ -36,8 +36,12 @@ def refresh_fact_invoice(table: VersionedTable, src: Sources, touched: DataFrame
     changed, nothing is written.
     """
     stale, current = table.read(), invoice_orders(src)
+    # Only the ids of changed orders are needed, so digests of the order columns (128 bits) are compared.  A
+    # digest leaves nulls out, so it also takes where they are.
     header = [c for c in FACT_INVOICE_COLUMNS if c in current.columns]
-    moved = _one_sided(stale.select(header).distinct(), current.select(header).distinct(), header).select("OrderID")
+    cells = [x for c in header for x in (F.col(c), F.col(c).isNull())]
+    brief = lambda df: df.select("OrderID", *[F.xxhash64(F.lit(k), *cells).alias(f"d{k}") for k in (1, 2)])
+    moved = _one_sided(brief(stale), brief(current), ["OrderID", "d1", "d2"]).select("OrderID")
     moved = materialize((moved if touched is None else moved.unionByName(touched.select("OrderID"))).distinct(), "moved-orders")
     own = lambda df: df.join(moved, df["OrderID"].eqNullSafe(moved["OrderID"]), "left_semi")
     fresh = materialize(build_fact_invoice(replace(src, orders=own(src.orders), order_details=own(src.order_details))), "fresh-rows")

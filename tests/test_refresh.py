@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from concord.jobs import marts, orders
+from concord.plans import refresh
 from concord.plans.marts import build_fact_invoice, orphan_keys
 from concord.plans.reconcile import KeyedCheck
 from concord.plans.refresh import refresh_fact_invoice, repaired_rows
@@ -32,6 +33,19 @@ def test_refreshed_invoices_equal_a_full_build(spark, small_dir):
     assert refresh_fact_invoice(table, now).isEmpty() and table.version() == 2
 
 
+def test_changed_orders_are_found_by_digests(spark, small_dir, monkeypatch):
+    compared, one_sided = [], refresh._one_sided
+    monkeypatch.setattr(refresh, "_one_sided", lambda old, new, columns: compared.append(columns) or one_sided(old, new, columns))
+    src = marts.sources(spark, small_dir)
+    place = lambda city, region: src.orders.withColumns({"ShipCity": F.lit(city).cast("string"), "ShipRegion": F.lit(region).cast("string")})
+    table = VersionedTable(spark, new_workspace(spark, "fact"))
+    table.create(build_fact_invoice(replace(src, orders=place("Lund", None))))
+    now = replace(src, orders=place(None, "Lund"))  # the same text, one column further
+    assert refresh_fact_invoice(table, now).count() == table.read().select("OrderID").distinct().count()
+    assert table.read().exceptAll(build_fact_invoice(now)).isEmpty()
+    assert compared[0] == ["OrderID", "d1", "d2"]
+
+
 def test_changed_lines_are_taken_in_when_named(spark, small_dir):
     src = marts.sources(spark, small_dir)
     table = VersionedTable(spark, new_workspace(spark, "fact"))
