@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from concord.plans import marts
 from concord.plans.refresh import refresh_fact_invoice
@@ -62,24 +63,28 @@ def mart_path(warehouse: str, table: str) -> str:
 
 
 def load_marts_into(spark: SparkSession, src: marts.Sources, warehouse: str,
-                    only: set[str] | None = None) -> list[tuple[str, str, str]]:
+                    only: set[str] | None = None, built: dict[str, int] | None = None) -> list[tuple[str, str, str]]:
     """Write the four marts (or those in ``only``) to ``warehouse`` in load order; returns
     (table, mode, outcome).
 
     A create-only table that exists already is reported as ``exists_error`` and left as it was;
-    the writes before it stand.
+    the writes before it stand.  ``built`` takes the rows that the query of each written mart gave.
     """
     outcomes = []
     for table, mode in LOAD_PLAN:
         if only is not None and table not in only:
             continue
-        df = marts.BUILDERS[table](src)
+        df, seen = marts.BUILDERS[table](src), Observation()
+        if built is not None:
+            df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         try:
             if mode == "replace":
                 write_replace(df, mart_path(warehouse, table))
             else:
                 write_create(df, mart_path(warehouse, table))
             outcomes.append((table, mode, "written"))
+            if built is not None:
+                built[table] = seen.get["rows"]
         except TableExistsError:
             outcomes.append((table, mode, "exists_error"))
     return outcomes
@@ -108,13 +113,14 @@ def reload_marts_twice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of each loaded mart against the rows of the query that defines it."""
+    """Rows of each loaded mart against the rows of the query that defines it, counted as it ran for the load."""
     warehouse = new_workspace(spark, "warehouse")
     src = sources(spark, data_dir)
-    load_marts_into(spark, src, warehouse)
+    built: dict[str, int] = {}
+    load_marts_into(spark, src, warehouse, built=built)
     rows = []
     for table, _ in LOAD_PLAN:
-        expected = marts.BUILDERS[table](src).count()
+        expected = built[table]
         loaded = read_table(spark, mart_path(warehouse, table)).count()
         rows.append((table, expected, loaded, expected == loaded))
     return spark.createDataFrame(

@@ -20,6 +20,15 @@ def test_reload_keeps_create_only_table(spark, small_dir):
     assert got[(2, "fact_invoice")] == "written"
 
 
+def test_row_counts_run_each_defining_query_once(spark, small_dir, monkeypatch):
+    built = []
+    for name, build in list(marts.marts.BUILDERS.items()):
+        monkeypatch.setitem(marts.marts.BUILDERS, name, lambda src, name=name, build=build: built.append(name) or build(src))
+    rows = marts.mart_row_counts(spark, small_dir).collect()
+    assert sorted(built) == sorted(r.table_name for r in rows) and all(r.counts_equal for r in rows)
+    assert {r.table_name: r.source_rows for r in rows}["fact_invoice"] == marts.build_fact_invoice(spark, small_dir).count()
+
+
 def test_loaded_marts_reconcile(spark, small_dir):
     got = {r["table_name"]: (r["execution_status"], r["test_result"])
            for r in marts.reconcile_loaded_marts(spark, small_dir).collect()}
