@@ -178,6 +178,25 @@ def test_equal_specs_share_one_comparison_and_keep_their_own_runs(spark, catalog
     assert log.steps().select("test_id").distinct().count() == 4
 
 
+def test_equal_specs_sort_their_failing_rows_once_and_export_them_compressed(spark, catalog, monkeypatch):
+    sorts = []
+
+    class Counted(suite.KeyedCheck):
+        def report(self, *args, **options):
+            sorts.append(1)
+            return super().report(*args, **options)
+
+    monkeypatch.setattr(suite, "KeyedCheck", Counted)
+    rows = [(k, "wh", "dbo", "t_bad", "src", "dbo", "s_ok", "id", None, "TRUE") for k in (1, 2, 3)]
+    log = RunLog(spark, new_workspace(spark, "exports") + "/runlog")
+    reconcile_suite(catalog, log, spark.createDataFrame(rows, specs.SPEC_SCHEMA))
+    exports = [Path(r.mismatch_path.removeprefix("file:")) for r in log.latest().collect()]
+    assert len(sorts) == 1 and len(set(exports)) == 3
+    for export in exports:
+        assert [r.id for r in spark.read.csv(str(export), header=True).collect()] == ["2", "4"]
+        assert {f.suffix for f in export.glob("part-*")} == {".gz"}
+
+
 def test_temporary_stages_delete_only_their_own_rows(spark):
     before = _staged(spark)
     kept = materialize(spark.range(3), "failing-rows")
