@@ -174,3 +174,19 @@ def test_empty_sides_and_hot_repeated_keys(spark):
     assert check.run().execution_status == "STOPPED" and check.profiles()[0].repeated_keys == 1
     keys_only = KeyedCheck(rows.select("k"), rows.select("k"), ["k"]).run()
     assert (keys_only.test_result, keys_only.compared_columns) == ("PASS", 0)
+
+
+def test_expected_equality_writes_no_rows_unless_some_fail(spark, pair, monkeypatch):
+    written = []
+    monkeypatch.setattr("concord.plans.reconcile.materialize", lambda df, name: written.append(name) or df.localCheckpoint())
+    src, tgt = pair
+    summary = lambda source, target, **options: KeyedCheck(source, target, ["k"], **options).run()
+    assert summary(src, src, expect_equal=True).summary_row() == ("SUCCESS", "PASS", 6, 3, 0, 0, 0)
+    assert summary(src, src.union(src), expect_equal=True).execution_status == "STOPPED"
+    # A value that moved to the next column, leaving a null, is another row.
+    moved = [spark.createDataFrame([(1, *cells)], "k int, a string, b string") for cells in ((None, "x"), ("x", None))]
+    assert not written and summary(*moved, expect_equal=True).mismatch_count == 1
+    for how in ("left", "full"):
+        quick = KeyedCheck(src, tgt, ["k"], how=how, expect_equal=True)
+        assert quick.run() == summary(src, tgt, how=how)
+        assert len(written) and failing_keys(quick) == failing_keys(KeyedCheck(src, tgt, ["k"], how=how))
