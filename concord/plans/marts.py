@@ -2,9 +2,9 @@
 
 Join plan: the small lookup tables (shippers, employees, products, categories, regions, and
 customers when proven small) are broadcast behind a row-count bound, so the only shuffle of
-the large tables is the join of order lines with orders on OrderID.  Duplicate removal groups
-by every column including OrderID, which that join already partitions on, so it adds no second
-shuffle.  A hot product (one ProductID holding a tenth of all lines) meets its product row in a
+the large tables is the join of order lines with orders on OrderID.  A fact has every column that
+it takes from its inputs, so repeats are removed from each input instead of from the joined rows:
+that compares narrow rows, on the partitions that the join needs anyway.  A hot product (one ProductID holding a tenth of all lines) meets its product row in a
 broadcast join and never concentrates in one task.
 """
 
@@ -75,6 +75,11 @@ def invoice_orders(src: Sources) -> DataFrame:
     return orders.select([c for c in FACT_INVOICE_COLUMNS if c in orders.columns])
 
 
+def _distinct_lines(src: Sources) -> DataFrame:
+    """The different order lines by what the facts hold of them, partitioned by order."""
+    return src.order_details.select("OrderID", "ProductID", "UnitPrice", "Quantity", "Discount").repartition("OrderID").distinct()
+
+
 def _invoice_select(joined: DataFrame) -> DataFrame:
     price = extended_price(F.col("UnitPrice"), F.col("Quantity"), F.col("Discount"))
     return joined.select(*[
@@ -85,19 +90,19 @@ def _invoice_select(joined: DataFrame) -> DataFrame:
 def build_fact_invoice(src: Sources) -> DataFrame:
     """Invoice lines: ship-to, customer, salesperson, order, product and unrounded price."""
     shippers, customers, employees, products = _invoice_lookups(src)
-    lines = src.order_details.join(products, "ProductID")
+    lines = _distinct_lines(src).join(products.distinct(), "ProductID")
     orders = _invoice_orders(src, shippers, customers, employees)
-    return _invoice_select(lines.join(orders, "OrderID")).distinct()
+    orders = orders.select([c for c in FACT_INVOICE_COLUMNS if c in orders.columns]).repartition("OrderID").distinct()
+    return _invoice_select(lines.join(orders, "OrderID"))
 
 
 def build_fact_order_details_extended(src: Sources) -> DataFrame:
     """Order lines with product name and the extended price rounded to cents."""
-    products = src.products.select("ProductID", "ProductName")
+    products = src.products.select("ProductID", "ProductName").distinct()
     price = round_money(extended_price(F.col("UnitPrice"), F.col("Quantity"), F.col("Discount")))
-    return (src.order_details.join(products, "ProductID")
+    return (_distinct_lines(src).join(products, "ProductID")
             .select("OrderID", "ProductID", "ProductName", "UnitPrice", "Quantity", "Discount",
-                    price.cast("double").alias("ExtendedPrice"))
-            .distinct())
+                    price.cast("double").alias("ExtendedPrice")))
 
 
 def build_dim_products(src: Sources) -> DataFrame:

@@ -104,7 +104,7 @@ class VersionedTable:
         try:
             for child, df in frames.items():
                 writer = df.write.partitionBy("_part") if child == "parts" else df.write
-                writer.parquet(f"{self.path}/_rows/{name}/{child}")
+                writer.option("compression", "zstd").parquet(f"{self.path}/_rows/{name}/{child}")
             self._switch(pieces(name))
         except BaseException:
             self._fs.delete(self._folder(f"{self.path}/_rows/{name}"), True)
