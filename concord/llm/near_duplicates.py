@@ -4,11 +4,10 @@ Texts with equal shingle sets are one node from the start.  Every node falls int
 band of its signature, and in each bucket only the first node is compared with the others, so that a
 group of near copies costs as many comparisons as it has members, not their square.
 
-Nodes that after this share a bucket with another group get exact buckets, one for each of their
-rarest shingles: similar sets must have one of these in common, while a line that many texts hold
-brings nothing together.  There, too, the first node is compared with all outside its group; then it
-leaves, until what is left in the bucket is one group.  So no link is lost between nodes that share a
-band.  Sets whose sizes differ too much to be similar are never compared.
+Where a bucket then still holds several groups, all their nodes are compared across groups, by sketches
+of 128 bytes that tell a lower bound of how many shingles two sets do not share.  Only pairs that this
+bound allows leave the bucket, to be confirmed on their full sets.  So no link is lost between nodes
+that share a band, and texts that are nearly, but not quite, similar enough make no rows.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concord.llm.components import connected_components
@@ -28,7 +27,8 @@ from concord.session import materialize
 # At a similarity of 0.8, 42 bands of 6 bins miss a pair with a chance of about 3 in a million.
 BANDS, BINS_PER_BAND = 42, 6
 BINS = BANDS * BINS_PER_BAND
-SMALL_BUCKET = 16  # grows with each turn, so that the turns stay few
+STARS = 2  # turns in which one node of each bucket is compared, before all are
+SKETCH = 16  # 64-bit numbers in a sketch
 
 # For each bin, the order in which it looks for a filled one.
 _PROBES = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
@@ -73,6 +73,19 @@ def signatures(shingles: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndar
     return filled
 
 
+def sketches(shingles: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
+    """Bits that say whether an odd number of a text's shingles fall on them.
+
+    Shingles that two texts share cancel out, so their sketches differ in at most as many bits as there
+    are shingles in only one of them.
+    """
+    place = mixed(mixed(shingles * MIX)) >> np.uint64(20)
+    found = np.zeros(texts * SKETCH, np.uint64)
+    np.bitwise_xor.at(found, text_of * SKETCH + (place // np.uint64(64) % np.uint64(SKETCH)).astype(np.int64),
+                      np.uint64(1) << place % np.uint64(64))
+    return found.reshape(texts, SKETCH)
+
+
 def _sign(width: int):
     def sign(batches):
         hashes, row = WordHashes(), TaskContext.get().partitionId() << 33
@@ -89,9 +102,10 @@ def _sign(width: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(len(own))), pa.array(ids, batch.schema.field("id").type),
                      pa.array(np.diff(cut)), pa.array(keys, pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * BANDS, pa.int32()),
-                                              pa.array(bands.reshape(-1).view(np.int64)))],
-                    names=["row", "id", "n_shingles", "key", "bands"])
+                     *[pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * x.shape[1], pa.int32()),
+                                                pa.array(x.reshape(-1).view(np.int64)))
+                       for x in (bands, sketches(shingles, text_of, len(own)))]],
+                    names=["row", "id", "n_shingles", "key", "bands", "sketch"])
                 row += len(own)
     return sign
 
@@ -112,15 +126,10 @@ def _sets(width: int):
     return sets
 
 
-def _rarest_shingles(asked: DataFrame, nodes: DataFrame, source: DataFrame, width: int, percent: int) -> DataFrame:
-    """A bucket for each shingle of a node that comes before those it must share with a similar set."""
-    each = _read_sets(asked, nodes, source, width).select(
-        "node", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
-    often = each.groupBy("bucket").agg(F.count("*").alias("often")).filter("often > 1")
-    ranked = each.join(often, "bucket", "left").withColumn("place", F.row_number().over(
-        Window.partitionBy("node").orderBy(F.coalesce("often", F.lit(1)), "bucket")))
-    return ranked.filter((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-                         & F.col("often").isNotNull()).select("node", "n", "bucket")
+def _may_be_similar(n, sketch, m, other, percent: int):
+    """Whether sizes and sketches of two sets leave room for a link."""
+    apart = sum((F.bit_count(sketch[k].bitwiseXOR(other[k])) for k in range(1, SKETCH)), F.bit_count(sketch[0].bitwiseXOR(other[0])))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
 
 
 def _read_sets(asked: DataFrame, nodes: DataFrame, source: DataFrame, width: int) -> DataFrame:
@@ -157,50 +166,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(source.dtypes)["id"]
     signed = materialize(map_batches(source, _sign(width), f"row bigint, id {kind}, n_shingles bigint, "
-                                     "key binary, bands array<bigint>"), "signatures")
+                                     "key binary, bands array<bigint>, sketch array<bigint>"), "signatures")
     able = signed.filter("n_shingles > 0 and id is not null")
-    nodes = materialize(able.groupBy("key").agg(F.min_by(F.struct("row", "id", "n_shingles", "bands"), "row").alias("n"))
-                        .select("key", F.col("n.row").alias("node"), F.col("n.id").alias("id"), F.col("n.n_shingles").alias("n"), "n.bands"), "nodes")
+    nodes = materialize(able.groupBy("key").agg(F.min_by(F.struct("row", "id", "n_shingles", "bands", "sketch"), "row").alias("n"))
+                        .select("key", F.col("n.row").alias("node"), F.col("n.id").alias("id"), F.col("n.n_shingles").alias("n"),
+                                "n.bands", "n.sketch"), "nodes")
 
-    members = nodes.select("node", "n", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    sketched = nodes.select("node", "n", "sketch")
     groups = nodes.limit(0).select("node", F.col("node").alias("component"))
-    links, tried, turn = None, None, 0
-    alike = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
-    while True:
+    links = None
+    for turn in range(STARS + 1):
         known = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        most = SMALL_BUCKET * 8 ** (turn - 1) if turn else 0
-        open_ = (known.groupBy("bucket").agg(
-            F.min(F.struct("node", "component", "n")).alias("first"), F.min("component").alias("low"),
-            F.max("component").alias("high"), F.count("*").alias("size")).filter("low <> high")
-            .select("bucket", "first", (F.col("size") <= most).alias("small")))
+        # The first star is that of the least node, which is the same in many buckets; later ones differ.
+        order = F.xxhash64("node", "bucket") if turn else F.col("node")
+        open_ = (known.groupBy("bucket").agg(F.min_by(F.struct("node", "component"), order).alias("first"),
+                                             F.min("component").alias("low"), F.max("component").alias("high"))
+                 .filter("low <> high").select("bucket", "first"))
         left = materialize(known.join(open_, "bucket"), "buckets")
-        pairs = (left.filter(~F.col("small") & (F.col("component") != F.col("first.component"))
-                             & alike(F.col("n"), F.col("first.n")))
-                 .select(F.col("first.node").alias("a"), F.col("node").alias("b")))
-        if turn:
-            few = left.filter("small").select("bucket", "node", "component", "n")
-            other = few.select("bucket", F.col("node").alias("b"), F.col("component").alias("c"), F.col("n").alias("m"))
-            pairs = pairs.unionByName(
-                few.join(other, "bucket").filter((F.col("node") < F.col("b")) & (F.col("component") != F.col("c"))
-                                                 & alike(F.col("n"), F.col("m")))
-                .select(F.col("node").alias("a"), "b"))
-        pairs = pairs.distinct()
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        members = left.filter("not small and node <> first.node").select("node", "n", "bucket")
+        side = lambda x: sketched.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+        alike = _may_be_similar(F.col("n_a"), F.col("sketch_a"), F.col("n_b"), F.col("sketch_b"), percent)
+        if turn < STARS:
+            pairs = (left.filter("component <> first.component").select(F.col("first.node").alias("a"), F.col("node").alias("b"))
+                     .distinct().join(side("b"), "b").join(side("a"), "a").filter(alike).select("a", "b"))
+        else:
+            inside = lambda x: left.select("bucket", F.col("node").alias(x), F.col("component").alias(f"of_{x}")).join(side(x), x)
+            pairs = inside("a").join(inside("b"), "bucket").filter(
+                (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & alike).select("a", "b").distinct()
+        pairs = materialize(pairs, "pairs")
         if not pairs.isEmpty():
             new = materialize(_confirmed(pairs, nodes, source, width, percent), "links")
-            tried = pairs if tried is None else tried.unionByName(pairs)
             if not new.isEmpty():
                 links = new if links is None else links.unionByName(new)
                 groups = connected_components(links)
-        if members.isEmpty():
+        members = left.select("node", "bucket")
+        if left.isEmpty():
             break
-        if not turn:
-            known = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed_up = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            asked = known.join(mixed_up.filter("low <> high"), "bucket").select("node").distinct()
-            members = materialize(_rarest_shingles(asked, nodes, source, width, percent), "members")
-        turn += 1
 
     # Copies share their node's group; the smallest id of a group names it.
     placed = able.select("row", "id", "key").join(nodes.select("key", "node"), "key").join(groups, "node", "left").select(

@@ -2,6 +2,7 @@ import re
 
 from odd_rows import documents, empty, prose
 
+from concord.llm import near_duplicates as near_duplicates_module
 from concord.llm import repeated_passages
 from concord.llm.components import connected_components
 from concord.llm.decontamination import find_passages
@@ -42,6 +43,22 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(empty(spark)).count() == 0
 
 
+def test_texts_just_below_the_limit_are_told_apart_without_their_full_sets(spark, monkeypatch):
+    confirmed, confirm = [], near_duplicates_module._confirmed
+
+    def counted(pairs, *args):
+        confirmed.append(pairs.count())
+        return confirm(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates_module, "_confirmed", counted)
+    # Any two of these made-up texts share about 70 % of their two-word shingles; the last two share more.
+    text = lambda k: " ".join(f"new{k}x{i}" if i % 22 == k % 22 else f"word{i}" for i in range(200))
+    rows = [(k, text(k)) for k in range(22)] + [(22, text(21) + " end")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"), width=2).collect()
+    assert {r.id: r.component for r in found} == grouped(rows, 2) == {**{k: k for k in range(22)}, 22: 21}
+    assert sum(confirmed) <= len(rows)
+
+
 def test_passages_equal_a_search_for_every_window(spark):
     docs, items = documents(spark), [(1, prose(1, 30)), (2, "ümlaut ß"), (3, ""), (None, None), (None, "same SAME")]
     found = find_passages(docs, spark.createDataFrame(items, "item_id int, text string"))
